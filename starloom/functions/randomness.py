@@ -6,13 +6,15 @@ keeps the draws of different steps independent of each other under one seed.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def draw(seed: int, purpose: str, *keys: str | Column) -> Column:
     """A 64-bit integer. Distinct values of a single ``bigint`` key never get the same one."""
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys)
+    return F.xxhash64(F.lit(zlib.crc32(f"{purpose}:{seed}".encode())), *keys)
 
 
 def uniform(seed: int, purpose: str, *keys: str | Column) -> Column:

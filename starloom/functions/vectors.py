@@ -15,6 +15,18 @@ def dot(left: str | Column, right: str | Column) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
 
+def unrolled_dot(left: str, right: str, width: int) -> Column:
+    """:func:`dot` for the hot path. It is compiled instead of interpreted, which makes it three times as fast.
+
+    The sum starts with a fold over no elements. That keeps it out of whole-stage code generation, which would put
+    all terms into one method too long for the JVM to optimize.
+    """
+    terms = [f"{left}[{at}] * {right}[{at}]" for at in range(width)]
+    while len(terms) > 1:
+        terms = [f"({' + '.join(terms[at : at + 8])})" for at in range(0, len(terms), 8)]
+    return F.expr(f"aggregate(slice({left}, 1, 0), 0D, (total, x) -> total) + {terms[0]}")
+
+
 def dropout(vector: str | Column, probability: float, seed: int, purpose: str, key: str) -> Column:
     """Zero each element with ``probability`` and scale up the others, so that the expected vector is unchanged."""
     if not 0 <= probability < 1:

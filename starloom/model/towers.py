@@ -7,16 +7,16 @@ The result is the id's *tower*, and the predicted rating of a pair is the dot pr
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from starloom.functions.matrices import from_lists, to_lists
-from starloom.functions.vectors import dot, dropout
+from starloom.functions.vectors import dropout, unrolled_dot
 from starloom.operators.joins import attach
 from starloom.schemas import SIDES, USER, Side
 from starloom.session import for_both_sides
@@ -71,6 +71,11 @@ class RatingModel:
     def width(self) -> int:
         return len(self.layers[USER].bias)
 
+    def limited_to(self, side: Side, ids: DataFrame) -> RatingModel:
+        """The same model, knowing only those ids of one side that occur in ``ids``."""
+        dictionary = self.dictionaries[side].join(ids.select(side.id).distinct(), side.id)
+        return replace(self, dictionaries={**self.dictionaries, side: dictionary})
+
     def known(self, side: Side) -> DataFrame:
         """The known ids with their index and embedding."""
         return self.dictionaries[side].join(self.embeddings[side], side.idx).select(side.id, side.idx, "vec")
@@ -92,7 +97,7 @@ class RatingModel:
     def score(self, pairs: DataFrame, keep_unknown: bool = True) -> DataFrame:
         """Add each pair's ``prediction``. It is never clipped, and it is null if either id is unknown."""
         paired = self._with_towers(pairs, "left" if keep_unknown else "inner")
-        return paired.select(*pairs.columns, dot("user_tower", "item_tower").alias("prediction"))
+        return paired.select(*pairs.columns, self._dot("tower").alias("prediction"))
 
     def score_with_dropout(self, pairs: DataFrame, key: str, seed: int = 0) -> DataFrame:
         """The forward pass as training sees it, for the known pairs. Each value of ``key`` gets its own draws.
@@ -105,8 +110,8 @@ class RatingModel:
         )
         return (
             self._with_towers(pairs, "inner")
-            .select(*pairs.columns, dot("user_tower", "item_tower").alias("clean_score"), *dropped)
-            .withColumn("dropped_score", dot("user_dropped", "item_dropped"))
+            .select(*pairs.columns, self._dot("tower").alias("clean_score"), *dropped)
+            .withColumn("dropped_score", self._dot("dropped"))
         )
 
     def with_embeddings(self, pairs: DataFrame) -> DataFrame:
@@ -121,6 +126,9 @@ class RatingModel:
         known = for_both_sides(self.spark, lambda side: checkpoint(self.known(side).drop("vec")))
         return attach(pairs, {side.id: known[side] for side in SIDES})
 
+    def _dot(self, vectors: str) -> Column:
+        return unrolled_dot(f"user_{vectors}", f"item_{vectors}", self.width)
+
     def _with_towers(self, pairs: DataFrame, how: str) -> DataFrame:
         towers = self.prepare_scoring()
         lookups = {side.id: towers[side].select(side.id, F.col("tower").alias(f"{side.name}_tower")) for side in SIDES}

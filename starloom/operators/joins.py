@@ -27,27 +27,37 @@ def attach(rows: DataFrame, lookups: Mapping[str, Measured], how: str = "inner")
     rows of each hot key are dealt out over all partitions. The salt is a hash of the whole row, so it survives
     retries; ``rows`` should hold only the columns that are needed, among them one that tells repeats apart.
     """
+    shuffled = [key for key, lookup in lookups.items() if not can_broadcast(lookup)]
     joined = rows
-    for key, lookup in sorted(lookups.items(), key=lambda entry: can_broadcast(entry[1])):
-        if can_broadcast(lookup):
-            joined = joined.join(F.broadcast(lookup.frame), key, how)
-        elif hot_keys := _hot_keys(rows, key):
-            joined = _salted_join(joined, lookup.frame, key, how, hot_keys, F.xxhash64(*rows.columns))
+    for key, hot_keys in _hot_keys(rows, shuffled).items():
+        if hot_keys:
+            joined = _salted_join(joined, lookups[key].frame, key, how, hot_keys, F.xxhash64(*rows.columns))
         else:
-            joined = joined.join(lookup.frame, key, how)
+            joined = joined.join(lookups[key].frame, key, how)
+    for key, lookup in lookups.items():
+        if key not in shuffled:
+            joined = joined.join(F.broadcast(lookup.frame), key, how)
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
 
 
-def _hot_keys(rows: DataFrame, key: str) -> list[Any]:
-    """The heaviest keys, judged from a sample. They decide how the join runs, never what it returns.
+def _hot_keys(rows: DataFrame, columns: list[str]) -> dict[str, list[Any]]:
+    """The heaviest values of each column, judged from one sample. They decide how a join runs, never its result.
 
-    A key beyond the list holds under a thousandth of the rows and is left to Spark's adaptive skew join.
+    A value beyond the list holds under a thousandth of the rows and is left to Spark's adaptive skew join.
     """
+    if not columns:
+        return {}
     hot_rows = HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / hot_rows)
-    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    heaviest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).limit(_MAX_SALTED_KEYS)
-    return [row[key] for row in heaviest.collect()]
+    by_each_column = rows.select(*columns).sample(fraction, seed=0).groupingSets([[name] for name in columns], *columns)
+    column_counted = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in columns))
+    heaviest = (
+        by_each_column.agg(column_counted.alias("_column"), F.count("*").alias("_rows"))
+        .where(F.col("_rows") >= hot_rows * fraction)
+        .orderBy(F.desc("_rows"))
+        .take(_MAX_SALTED_KEYS * len(columns))
+    )
+    return {name: [row[name] for row in heaviest if row["_column"] == name] for name in columns}
 
 
 def _salted_join(

@@ -13,7 +13,7 @@ from starloom.operators.joins import attach
 from starloom.operators.profiling import review_counts
 from starloom.schemas import ITEM, SIDES, USER, Side
 from starloom.session import for_both_sides, side_by_side, small_table
-from starloom.workspace import Measured, checkpoint
+from starloom.workspace import Measured, checkpoint, stage
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ def dense_core(reviews: DataFrame, thresholds: Thresholds) -> DataFrame:
     each pass only subtracts the cells of the ids that just fell from the counts of the other side.
     """
     spark = reviews.sparkSession
-    cells = checkpoint(matrix_cells(reviews)).frame
+    cells = stage(matrix_cells(reviews)).frame
 
     def store(side: Side, counts: DataFrame) -> Measured:
         return checkpoint(counts, n_short=F.count_if(F.col("review_count") < thresholds.of(side)))
@@ -98,7 +98,7 @@ def matrix_shapes(reviews: DataFrame, min_customers: Sequence[int], min_products
         return best_tiers.groupBy(*tier_names).count().collect()
 
     tiers = for_both_sides(spark, tiers_of)
-    cells = checkpoint(attach(matrix_cells(reviews), {side.id: tiers[side] for side in SIDES})).frame
+    cells = stage(attach(matrix_cells(reviews), {side.id: tiers[side] for side in SIDES})).frame
     cell_counts, user_counts, item_counts = side_by_side(
         spark,
         cells.groupBy(*tier_names).agg(F.count("*").alias("count"), F.sum("n_reviews").alias("n_reviews")).collect,

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import attach
+from starloom.settings import HOT_KEY_ROWS
 from starloom.workspace import Measured, checkpoint
 
 # monotonically_increasing_id() keeps a row's number within its partition in this many low bits.
@@ -35,10 +36,17 @@ def with_position(frame: DataFrame, order: Sequence[str | Column], name: str, st
 
 
 def with_rank_in_group(frame: DataFrame, group: str, order: Sequence[str | Column], name: str) -> DataFrame:
-    """Rank the rows of each non-null group from 1. Unlike in a window, a large group spans many tasks."""
-    numbered = with_position(frame, [group, *order], "_position").frame
+    """Rank the rows of each non-null group from 1. A group too large for a window is numbered across many tasks."""
+    in_window = F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("bigint")
+    sizes = frame.groupBy(group).agg(F.count("*").alias("_size"))
+    large = checkpoint(sizes.where(F.col("_size") >= HOT_KEY_ROWS.of(frame.sparkSession)))
+    if not large.rows:
+        return frame.withColumn(name, in_window)
+
+    numbered = with_position(attach(frame, {group: large}, "left_semi"), [group, *order], "_position").frame
     first = checkpoint(numbered.groupBy(group).agg(F.min("_position").alias("_first")))
-    return attach(numbered, {group: first}).select(*frame.columns, F.expr("_position - _first + 1").alias(name))
+    in_large = attach(numbered, {group: first}).select(*frame.columns, F.expr("_position - _first + 1").alias(name))
+    return attach(frame, {group: large}, "left_anti").withColumn(name, in_window).unionByName(in_large)
 
 
 def top_rows(frame: DataFrame, order: Sequence[str | Column], n: int) -> DataFrame:

@@ -13,7 +13,7 @@ from starloom.operators.long_tail import FOR_TRAINING, Thresholds, filter_long_t
 from starloom.operators.splitting import split_label
 from starloom.schemas import RATING_COLUMNS, Side
 from starloom.session import for_both_sides, side_by_side
-from starloom.workspace import Measured, checkpoint
+from starloom.workspace import Measured, stage
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,7 @@ class TrainingData:
 
 def store_kept(reviews: DataFrame, thresholds: Thresholds) -> DataFrame:
     """The reviews that pass the long-tail filter, computed once for the several steps that read them."""
-    return checkpoint(filter_long_tail(reviews, thresholds).select(*reviews.columns)).frame
+    return stage(filter_long_tail(reviews, thresholds).select(*reviews.columns)).frame
 
 
 def number_ids(kept: DataFrame, saved: Mapping[Side, DataFrame] | None = None) -> dict[Side, Measured]:

@@ -11,10 +11,10 @@ from starloom.functions.vectors import dot, scaled, vector_literal
 from starloom.model.towers import RatingModel
 from starloom.operators.joins import attach
 from starloom.operators.numbering import with_position
-from starloom.schemas import ITEM, USER, Side
+from starloom.schemas import ITEM, USER
 from starloom.search.exact import top_matches
 from starloom.search.shortlist import likely_matches
-from starloom.session import for_both_sides, side_by_side
+from starloom.session import side_by_side
 from starloom.workspace import Measured, checkpoint
 
 LIST_LENGTH = 10
@@ -36,6 +36,12 @@ def recommend(
     return _as_recommendations(top_matches(queries.frame, catalog, model.width, k, barred=barred))
 
 
+def recommend_among(model: RatingModel, customers: DataFrame, products: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """:func:`recommend` from the distinct ``products`` only, whose other columns are added to the lists."""
+    on_offer = checkpoint(products)
+    return attach(recommend(model.limited_to(ITEM, on_offer.frame), customers, k), {"product_id": on_offer})
+
+
 def recommend_approximately(model: RatingModel, k: int = LIST_LENGTH, miss_rate: float = 0.03) -> DataFrame:
     """Like :func:`recommend` for all customers. Scores are exact, but about ``miss_rate`` of the choices are not."""
     queries, catalog = _queries_and_catalog(model, None)
@@ -114,13 +120,7 @@ def _score_of(customer: Row | None) -> Column:
 
 
 def _queries_and_catalog(model: RatingModel, customers: DataFrame | None) -> tuple[Measured, Measured]:
-    def towers_of(side: Side) -> Measured:
-        if side == ITEM or customers is None:
-            return model.stored_towers(side)
-        wanted = model.known(USER).join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
-        return checkpoint(model.layers[USER].activate(wanted))
-
-    towers = for_both_sides(model.spark, towers_of)
+    towers = (model if customers is None else model.limited_to(USER, customers)).prepare_scoring()
     vector = F.col("tower").alias("vector")
     return towers[USER].select(F.col("customer_id").alias("query_id"), vector), towers[ITEM].select("product_id", vector)
 

@@ -9,7 +9,7 @@ from starloom.operators.review_lines import faulty_lines, parse_reviews
 from starloom.schemas import RATING_COLUMNS
 from starloom.sources.review_files import read_lines, read_reviews
 from starloom.sources.versions import publish
-from starloom.workspace import checkpoint
+from starloom.workspace import checkpoint, stage
 
 
 def ingest(spark: SparkSession, input_dir: str, table_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def ingest(spark: SparkSession, input_dir: str, table_dir: str) -> DataFrame:
 
 def explore(spark: SparkSession, input_dir: str) -> DataFrame:
     """The exploration report of a folder of files, which are unzipped and parsed only once."""
-    ratings = checkpoint(parse_reviews(read_lines(spark, input_dir)).select(*RATING_COLUMNS))
+    ratings = stage(parse_reviews(read_lines(spark, input_dir)).select(*RATING_COLUMNS))
     return exploration_report(ratings.frame)
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import attach
 from starloom.schemas import REVIEW_COLUMNS, REVIEW_FIELDS
 from starloom.session import side_by_side
 from starloom.sources.versions import AppendTable, UpsertTable
+from starloom.workspace import checkpoint
 
 # A version from the history has no arrival time, and its row_id as sequence_no. A delivery has its delivery_id.
 _VERSIONS = f"{REVIEW_COLUMNS}, arrived_at timestamp_ntz, sequence_no bigint"
@@ -26,12 +28,19 @@ class ReviewStore:
 
     def load_history(self, history: DataFrame) -> None:
         """Start the store with the last loaded row of each review. This does nothing once it has been started."""
-        versions = history.selectExpr(*REVIEW_FIELDS, "cast(NULL AS timestamp_ntz) AS arrived_at", "row_id AS sequence_no")
-        side_by_side(
+        if self._reviews.next_step():
+            return
+        identified = history.where("review_id IS NOT NULL")
+        loads = identified.groupBy("review_id").agg(F.count("*").alias("n_loads"), F.max("row_id").alias("last_row_id"))
+        as_versions = *REVIEW_FIELDS, "cast(NULL AS timestamp_ntz) AS arrived_at", "row_id AS sequence_no"
+        reloaded, _ = side_by_side(
             self._spark,
-            lambda: self._reviews.replace(_newest(versions).withColumn("outcome", F.lit("unchanged")), step=0),
-            lambda: self._set_aside.append(versions.where("review_id IS NULL"), step=0),
+            lambda: checkpoint(loads.where("n_loads > 1")),
+            lambda: self._set_aside.append(history.where("review_id IS NULL").selectExpr(*as_versions), step=0),
         )
+        # While few reviews were loaded twice, their ids are broadcast and no review text is shuffled.
+        current = attach(identified, {"review_id": reloaded}, "left").where("row_id = coalesce(last_row_id, row_id)")
+        self._reviews.replace(current.selectExpr(*as_versions, "'unchanged' AS outcome"), step=0)
 
     def merge(self, feed: DataFrame) -> None:
         """Apply the deliveries that are newer than the stored version. Merging a feed again changes nothing."""
@@ -43,10 +52,9 @@ class ReviewStore:
             .where(F.col("stored_recency").isNull() | (_recency() > F.col("stored_recency")))
             .withColumn("outcome", F.expr("if(outcome IS NULL OR outcome = 'inserted', 'inserted', 'updated')"))
         )
-        step = max(self._reviews.next_step(), 1)
         # Setting aside comes first and takes its own step, so that a merge that fails halfway loses no row.
         self._set_aside.append(versions.where("review_id IS NULL").distinct())
-        self._reviews.upsert(changes, step)
+        self._reviews.upsert(changes, self._reviews.next_step())
 
     def reviews(self) -> DataFrame:
         return self._reviews.read()

@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import long_tail, splitting
 from starloom.operators.dictionaries import build_dictionary, encode_ids
-from starloom.operators.histories import last_titles, rank_histories
+from starloom.operators.histories import history_at, last_titles, rank_histories
 from starloom.operators.long_tail import FOR_CATALOG, FOR_TRAINING
 from starloom.operators.preparing import number_ids, pool_reviews, prepare_evaluation, store_kept
 from starloom.plans.train import prepare_folder, publish_dictionaries, publish_dictionary
+from starloom.queries.evaluating import EXAMPLE_USER
 from starloom.queries.loading import stage_files
 from starloom.queries.shared_sql import DELIVERIES, kept_sql, titles_sql
 from starloom.schemas import ITEM, SIDES, USER, Side
 from starloom.sources.tables import read_deliveries, read_ratings, read_saved_dictionaries
 from starloom.workspace import new_folder
 
+_HISTORY_COLUMNS = "row_id", "customer_id", "user_idx", "rank", "product_id", "item_idx", "product_title", "star_rating"
+
 FILTER_LONG_TAIL_SQL = f"""
 WITH {kept_sql(5, 10)}
 SELECT row_id, customer_id, product_id, star_rating, customer_reviews, product_reviews FROM kept"""
@@ -121,9 +124,16 @@ FROM kept JOIN customer_index USING (customer_id) JOIN product_index USING (prod
 def customer_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every surviving customer's titled reviews from best to worst rated, to judge recommendations against."""
     kept = store_kept(read_ratings(spark, data_dir, "product_title"), FOR_CATALOG)
-    return rank_histories(encode_ids(kept, number_ids(kept))).select(
-        "row_id", "customer_id", "user_idx", "rank", "product_id", "item_idx", "product_title", "star_rating"
-    )
+    return rank_histories(encode_ids(kept, number_ids(kept))).select(*_HISTORY_COLUMNS)
+
+
+USER_HISTORY_SQL = f"SELECT * FROM ({CUSTOMER_HISTORIES_SQL}) WHERE user_idx = 7"
+
+
+def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of the example customer alone, to hold against that customer's ranking of the catalog."""
+    kept = store_kept(read_ratings(spark, data_dir, "product_title"), FOR_CATALOG)
+    return history_at(kept, EXAMPLE_USER).select(*_HISTORY_COLUMNS)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

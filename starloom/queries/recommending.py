@@ -46,6 +46,24 @@ def approx_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommending.recommend_approximately(model_from_tables(spark, data_dir))
 
 
+RECOMMEND_FOR_USERS_SQL = f"""
+WITH {ALL_SCORES}, {kept_sql(5, 10)}, {titles_sql("kept")},
+offers AS (
+    SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY rank)::INT AS rank, product_id,
+           product_title, prediction
+    FROM all_scores SEMI JOIN target_customers USING (customer_id) JOIN titles USING (product_id))
+SELECT * FROM offers WHERE rank <= 10"""
+
+
+def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each known target customer's ten best titled products, among those that are common in today's reviews."""
+    common = last_titles(filter_long_tail(read_ratings(spark, data_dir, "product_title"), FOR_CATALOG))
+    targets = read_table(spark, data_dir, "target_customers")
+    return recommending.recommend_among(model_from_tables(spark, data_dir), targets, common).select(
+        "customer_id", "rank", "product_id", "product_title", "prediction"
+    )
+
+
 RECOMMEND_UNREVIEWED_PRODUCTS_SQL = f"""
 WITH {ALL_SCORES},
 candidates AS (

@@ -17,9 +17,9 @@ from starloom.operators.numbering import with_chunks
 from starloom.queries.shared_sql import DELIVERIES, REQUEST_PAIRS, TOWERS, scored_sql
 from starloom.schemas import SIDES
 from starloom.session import for_both_sides, side_by_side
-from starloom.sources.tables import read_deliveries, read_ratings, read_requests, read_saved_dictionaries, spread
+from starloom.sources.tables import read_deliveries, read_ratings, read_requests, read_saved_dictionaries
 from starloom.sources.versions import publish
-from starloom.workspace import measure, new_folder
+from starloom.workspace import measure, new_folder, spread
 
 # How many requests a hold-out set is sent in.
 HOLDOUT_CHUNKS = 40

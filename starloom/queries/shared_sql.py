@@ -94,6 +94,7 @@ lists AS (
     SELECT request_id, sent_at,
            CASE WHEN json_type(body, '$.customer_id') = 'ARRAY'
                  AND list_has_all(['BIGINT', 'UBIGINT', 'NULL'], json_type(body, '$.customer_id[*]'))
+                 AND coalesce(list_max(try_cast(body -> '$.customer_id' AS HUGEINT[])), 0) <= 9223372036854775807
                 THEN try_cast(body -> '$.customer_id' AS BIGINT[]) END AS customers,
            CASE WHEN json_type(body, '$.product_id') = 'ARRAY'
                  AND list_has_all(['VARCHAR', 'NULL'], json_type(body, '$.product_id[*]'))

@@ -19,11 +19,6 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    system, path = _locate(spark, folder)
-    system.mkdirs(path)
-
-
 def write_text(spark: SparkSession, file: str, text: str) -> None:
     """Create a file, which must not exist yet. It appears whole or not at all."""
     system, path = _locate(spark, file)

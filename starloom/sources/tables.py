@@ -28,9 +28,3 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_saved_dictionaries(spark: SparkSession, data_dir: str) -> dict[Side, DataFrame]:
     return {side: read_table(spark, data_dir, f"saved_{side.noun}s") for side in SIDES}
-
-
-def spread(table: DataFrame, *keys: str) -> DataFrame:
-    """Share out a table that is stored in fewer files than there are cores, ahead of costly work on every row."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, *keys) if len(table.inputFiles()) < cores else table

@@ -23,10 +23,14 @@ class Versions:
         self.spark, self.folder = spark, folder
         self._made: dict[int, NewFolder] = {}
 
-    def paths(self) -> dict[int, str]:
-        """The complete versions by number, oldest first."""
-        names = (match.split("/")[0] for match in find(self.spark, self.folder, f"v[0-9]*-*/{SUCCESS_MARKER}"))
-        return dict(sorted((int(name[1:].split("-")[0]), f"{self.folder}/{name}") for name in names))
+    def paths(self, number: int | None = None) -> dict[int, str]:
+        """The complete versions by number, oldest first; or only version ``number``, if it is complete."""
+        pattern = "v[0-9]*-*" if number is None else f"v{number:06d}-*"
+        found = (match.split("/")[0] for match in find(self.spark, self.folder, f"{pattern}/{SUCCESS_MARKER}"))
+        return dict(sorted((int(name[1:].split("-")[0]), f"{self.folder}/{name}") for name in found))
+
+    def path(self, number: int) -> str:
+        return self.paths(number)[number]
 
     def latest(self) -> tuple[int, str]:
         paths = self.paths()
@@ -36,7 +40,7 @@ class Versions:
 
     def add(self, write: Callable[[str], object], number: int | None = None) -> str:
         """Have ``write`` fill the next version, or version ``number`` unless that exists, and return its path."""
-        paths = self.paths()
+        paths = self.paths(number)
         if number is None:
             number = max(paths, default=-1) + 1
         if number in paths:
@@ -102,8 +106,12 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, step: int) -> Measured:
         """Store the changed rows of a step, unless they are stored already, and return them from there."""
         changed = self._changes.add_table(rows.select(*self._columns, F.expr(f"{step}L AS _step")), step)
-        if step - max(self._copies.paths(), default=-1) >= self._compact_after:
+        last_copy = max(self._copies.paths(), default=-1)
+        if step - last_copy >= self._compact_after:
             self.replace(self.read(as_of=step), step)
+            # The last copy and its changes stay, for readers and for a repeat of this step.
+            self._copies.discard_own(before=last_copy)
+            self._changes.discard_own(before=last_copy)
         return changed.select(*self._columns)
 
     def read(self, as_of: float = float("inf")) -> DataFrame:

@@ -49,7 +49,7 @@ class LongTailGate:
         waiting = deliveries.dropna(subset=[side.id for side in SIDES])
         waiting = waiting.withColumns({f"{side.noun}_ready": F.lit(False) for side in SIDES})
         if batch:
-            waiting = waiting.unionByName(self._spark.read.schema(_HELD).parquet(self._held.paths()[step - 1]))
+            waiting = waiting.unionByName(self._spark.read.schema(_HELD).parquet(self._held.path(step - 1)))
         ready = {
             f"{side.noun}_ready": F.expr(f"{side.noun}_ready OR ({side.noun}_reviews >= {self._thresholds.of(side)}) IS TRUE")
             for side in SIDES

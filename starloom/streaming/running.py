@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -33,9 +35,23 @@ def stream_table(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d").parquet(landing_dir)
 
 
+def first_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Each value of the non-null ``key`` once. There is no watermark, since no row is too late.
+
+    Spark shuffles every copy to the task that holds its key's state. A storm of retries would swamp that task, so
+    copies within an Arrow batch are dropped beforehand.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
 def first_deliveries(feed: DataFrame, *more_columns: str) -> DataFrame:
-    """The ratings of a feed, each ``delivery_id`` once. There is no watermark, since no delivery is too late."""
-    return feed.select("delivery_id", *RATING_COLUMNS, *more_columns).dropDuplicates(["delivery_id"])
+    """The ratings of a feed, each delivery once."""
+    return first_copies(feed.select("delivery_id", *RATING_COLUMNS, *more_columns), "delivery_id")
 
 
 def start(writer: DataStreamWriter, state_dir: str, trigger: Trigger, spark: SparkSession) -> StreamingQuery:

@@ -8,12 +8,12 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.vectors import dot
+from starloom.functions.vectors import unrolled_dot
 from starloom.operators.joins import attach
 from starloom.schemas import ITEM, SIDES, USER, Side
 from starloom.session import for_both_sides, small_table
 from starloom.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
-from starloom.workspace import Measured, checkpoint
+from starloom.workspace import Measured, checkpoint, stage
 
 _MAX_ALS_ID = 2**31 - 1
 
@@ -26,7 +26,7 @@ def factorize_and_predict(
     A row with an id that has no training row gets the training mean.
     """
     spark = examples.sparkSession
-    train = checkpoint(
+    train = stage(
         examples.where("split = 'train'").select("example_id", "user_idx", "item_idx", "rating"),
         mean=F.avg("rating"),
         **{side.idx: F.max(side.idx) for side in SIDES},
@@ -42,7 +42,7 @@ def factorize_and_predict(
     factors = {USER: fitted.userFactors, ITEM: fitted.itemFactors}
     vectors = for_both_sides(spark, lambda side: checkpoint(stand_ins[side].reunite(factors[side])))
     paired = attach(examples, {side.idx: vectors[side] for side in SIDES}, "left")
-    prediction = F.coalesce(dot("user_vector", "item_vector"), F.lit(train.totals["mean"]))
+    prediction = F.coalesce(unrolled_dot("user_vector", "item_vector", width), F.lit(train.totals["mean"]))
     return paired.select(*examples.columns, prediction.alias("prediction"))
 
 

@@ -64,8 +64,13 @@ def checkpoint(frame: DataFrame, **totals: Column) -> Measured:
     return _measured(frame.observe(observation, *_measures(frame, totals)).checkpoint(), observation.get)
 
 
+def stage(frame: DataFrame, **totals: Column) -> Measured:
+    """Like :func:`checkpoint`, but as Parquet: for tables of reviews, which are large and read a few columns at a time."""
+    return write_table(frame, new_folder(frame.sparkSession, "staged"), **totals)
+
+
 def write_table(frame: DataFrame, path: str, **totals: Column) -> Measured:
-    """Like :func:`checkpoint`, but as Parquet in a new folder: for large tables that are read a column at a time."""
+    """Write Parquet to a new folder and measure it in the same pass."""
     observation = Observation()
     frame.observe(observation, *_measures(frame, totals)).write.parquet(path)
     return _measured(frame.sparkSession.read.schema(frame.schema).parquet(path), observation.get)
@@ -76,6 +81,12 @@ def measure(frame: DataFrame, **totals: Column) -> Measured:
     return _measured(frame, frame.agg(*_measures(frame, totals)).first().asDict())
 
 
+def spread(table: DataFrame, *keys: str) -> DataFrame:
+    """Share out a table that is stored in fewer files than there are cores, ahead of costly work on every row."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, *keys) if len(table.inputFiles()) < cores else table
+
+
 def _measures(frame: DataFrame, totals: Mapping[str, Column]) -> list[Column]:
     field_bytes = (_bytes_of(f"`{field.name}`", field.dataType) for field in frame.schema)
     row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *field_bytes])

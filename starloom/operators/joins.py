@@ -30,16 +30,24 @@ def attach(rows: DataFrame, lookups: Mapping[str, Measured], how: str = "inner")
     shuffled = [key for key, lookup in lookups.items() if not can_broadcast(lookup)]
     joined = rows
     for key, hot_keys in _hot_keys(rows, shuffled).items():
+        lookup = _for_shuffle_join(lookups[key])
         if hot_keys:
-            joined = _salted_join(joined, lookups[key].frame, key, how, hot_keys, F.xxhash64(*rows.columns))
+            joined = _salted_join(joined, lookup, key, how, hot_keys, F.xxhash64(*rows.columns))
         else:
-            joined = joined.join(lookups[key].frame, key, how)
+            joined = joined.join(lookup, key, how)
     for key, lookup in lookups.items():
         if key not in shuffled:
             joined = joined.join(F.broadcast(lookup.frame), key, how)
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
 
 
+def _for_shuffle_join(lookup: Measured) -> DataFrame:
+    """A hash join spares sorting the rows. It is asked for only if one partition of the lookup is small."""
+    spark = lookup.frame.sparkSession
+    fits = lookup.n_bytes / SHUFFLE_PARTITIONS.of(spark) <= BROADCAST_BYTES.of(spark)
+    return lookup.frame.hint("shuffle_hash") if fits else lookup.frame
+
+
 def _hot_keys(rows: DataFrame, columns: list[str]) -> dict[str, list[Any]]:
     """The heaviest values of each column, judged from one sample. They decide how a join runs, never its result.
 

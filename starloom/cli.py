@@ -23,6 +23,7 @@ from starloom.sources.versions import publish
 from starloom.streaming.running import CATCH_UP, KEEP_RUNNING, stream_table
 from starloom.streaming.serving import NewestModel, RequestScorer
 from starloom.training.hyperparameters import Hyperparameters
+from starloom.workspace import temporary_tables
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -31,7 +32,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
-    args.command(build_session(), args).show(args.show, truncate=40)
+    spark = build_session()
+    with temporary_tables(spark):
+        args.command(spark, args).show(args.show, truncate=40)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -20,7 +20,7 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
 
 def from_packed(column: ArrowColumn, width: int, dtype: str) -> np.ndarray:
     """One row for each non-null value of a column made by :func:`to_packed`."""
-    values = _whole(column).drop_null()
+    values = _whole(column).drop_null().cast(pa.binary())
     if not len(values):
         return np.empty((0, width), dtype)
     _, offsets, data = values.buffers()

@@ -105,8 +105,8 @@ class RatingModel:
         Adds the usual score as ``clean_score``, both towers after dropout, and their product ``dropped_score``.
         """
         dropped = (
-            dropout(f"{side.name}_tower", self.dropout_p, seed, f"{side.name} dropout", key).alias(f"{side.name}_dropped")
-            for side in SIDES
+            dropout(f"{name}_tower", self.dropout_p, seed, f"{name} dropout", key).alias(f"{name}_dropped")
+            for name in (side.name for side in SIDES)
         )
         return (
             self._with_towers(pairs, "inner")

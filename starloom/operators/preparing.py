@@ -75,7 +75,7 @@ def prepare_evaluation(reviews: DataFrame, thresholds: Thresholds, test_share: f
 
 
 def pool_reviews(history: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Stored reviews and distinct deliveries in one table, with ``source``, ``source_id`` and a joint key ``pool_id``."""
+    """Stored reviews and distinct deliveries together, with ``source``, ``source_id`` and the key ``pool_id``."""
     stored = history.selectExpr("'reviews' AS source", "row_id AS source_id", *RATING_COLUMNS)
     delivered = deliveries.selectExpr("'feed' AS source", "delivery_id AS source_id", *RATING_COLUMNS)
     return stored.unionByName(delivered).withColumn("pool_id", F.xxhash64("source", "source_id"))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.evaluation_order import computed_once
 from starloom.functions.vectors import dot, scaled, vector_literal
 from starloom.model.towers import RatingModel
 from starloom.operators.joins import attach
@@ -64,14 +65,13 @@ def best_and_worst(model: RatingModel, customers: DataFrame, k: int = LIST_LENGT
 
 def similar_products(model: RatingModel, k: int = LIST_LENGTH) -> DataFrame:
     """Each product's ``k`` nearest others by the cosine of their towers. All-zero towers have no direction."""
-    length = F.explode(F.array(F.sqrt(dot("tower", "tower"))))
-    directed = model.towers(ITEM).withColumn("length", length).where("length > 0")
+    directed = model.towers(ITEM).withColumn("length", computed_once(F.sqrt(dot("tower", "tower")))).where("length > 0")
     catalog = checkpoint(directed.select("product_id", scaled("tower", 1 / F.col("length")).alias("vector")))
     queries = catalog.frame.withColumnRenamed("product_id", "query_id")
     with_itself = top_matches(queries, catalog, model.width, k + 1, decimals=SIMILARITY_DECIMALS)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("rank"))
     others = with_itself.where("product_id <> query_id").withColumn("rank", rank).where(F.col("rank") <= k)
-    return others.selectExpr("query_id AS product_id", "rank", "product_id AS similar_product_id", "score AS similarity")
+    return others.toDF("product_id", "rank", "similar_product_id", "similarity")
 
 
 def rank_products(model: RatingModel, customer_id: int | None, products: DataFrame) -> DataFrame:
@@ -100,7 +100,8 @@ def compare_customers(model: RatingModel, user_idx_a: int, user_idx_b: int) -> D
 
 def exposure(model: RatingModel, k: int = LIST_LENGTH) -> DataFrame:
     """For every known product: on how many customers' lists it stands, how many it heads, and its share of them."""
-    listings = recommend(model, k=k).groupBy("product_id").agg(F.count("*").alias("n"), F.expr("count_if(rank = 1) AS top"))
+    lists = recommend(model, k=k)
+    listings = lists.groupBy("product_id").agg(F.count("*").alias("n"), F.expr("count_if(rank = 1) AS top"))
     return (
         model.stored_towers(ITEM)
         .frame.join(listings, "product_id", "left")
@@ -121,8 +122,8 @@ def _score_of(customer: Row | None) -> Column:
 
 def _queries_and_catalog(model: RatingModel, customers: DataFrame | None) -> tuple[Measured, Measured]:
     towers = (model if customers is None else model.limited_to(USER, customers)).prepare_scoring()
-    vector = F.col("tower").alias("vector")
-    return towers[USER].select(F.col("customer_id").alias("query_id"), vector), towers[ITEM].select("product_id", vector)
+    query_id, vector = F.col("customer_id").alias("query_id"), F.col("tower").alias("vector")
+    return towers[USER].select(query_id, vector), towers[ITEM].select("product_id", vector)
 
 
 def _as_recommendations(matches: DataFrame) -> DataFrame:

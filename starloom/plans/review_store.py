@@ -45,7 +45,8 @@ class ReviewStore:
     def merge(self, feed: DataFrame) -> None:
         """Apply the deliveries that are newer than the stored version. Merging a feed again changes nothing."""
         versions = feed.selectExpr(*REVIEW_FIELDS, "arrived_at", "delivery_id AS sequence_no")
-        stored = self.reviews().select("review_id", _recency().alias("stored_recency"), "outcome")
+        touched = self.reviews().join(feed.select("review_id").distinct(), "review_id", "left_semi")
+        stored = touched.select("review_id", _recency().alias("stored_recency"), "outcome")
         changes = (
             _newest(versions)
             .join(stored, "review_id", "left")

@@ -87,7 +87,8 @@ WHERE rank <= 10 OR rank > (SELECT count(*) FROM item_towers) - 10"""
 
 def best_and_worst_for_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products that each known target customer should be offered and the ten they should not, with titles."""
-    ends = recommending.best_and_worst(model_from_tables(spark, data_dir), read_table(spark, data_dir, "target_customers"))
+    targets = read_table(spark, data_dir, "target_customers")
+    ends = recommending.best_and_worst(model_from_tables(spark, data_dir), targets)
     titled = with_titles(ends, read_ratings(spark, data_dir, "product_title"))
     return titled.select("customer_id", "rank", "verdict", "product_id", "product_title", "prediction")
 
@@ -108,9 +109,11 @@ SIMILAR_PRODUCTS_SQL = f"""
 WITH {TOWERS},
 directed AS (SELECT * FROM item_towers WHERE list_max(tower) > 0),
 neighbours AS (
-    SELECT a.product_id, b.product_id AS similar_product_id, round(list_cosine_similarity(a.tower, b.tower), 9) AS similarity
+    SELECT a.product_id, b.product_id AS similar_product_id,
+           round(list_cosine_similarity(a.tower, b.tower), 9) AS similarity
     FROM directed a JOIN directed b ON a.product_id <> b.product_id)
-SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, similar_product_id)::INT AS rank,
+SELECT product_id,
+       row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, similar_product_id)::INT AS rank,
        similar_product_id, similarity
 FROM neighbours QUALIFY rank <= 10"""
 

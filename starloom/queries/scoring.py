@@ -52,7 +52,8 @@ def tower_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PREDICT_PAIRS_SQL = f"""
 WITH {scored_sql("reviews")}
-SELECT row_id, customer_id, product_id, star_rating, prediction, (prediction - star_rating) ^ 2 / 2 AS loss FROM scored"""
+SELECT row_id, customer_id, product_id, star_rating, prediction, (prediction - star_rating) ^ 2 / 2 AS loss
+FROM scored"""
 
 
 def predict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,8 @@ def save_and_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _CHUNKS = f"""{DELIVERIES},
 chunks AS (
-    SELECT *, row_number() OVER (ORDER BY delivery_id) - 1 AS pos, (ntile(40) OVER (ORDER BY delivery_id) - 1)::INT AS chunk
+    SELECT *, row_number() OVER (ORDER BY delivery_id) - 1 AS pos,
+           (ntile(40) OVER (ORDER BY delivery_id) - 1)::INT AS chunk
     FROM deliveries WHERE customer_id IS NOT NULL AND product_id IS NOT NULL)"""
 
 BUILD_REQUESTS_SQL = f"""
@@ -116,11 +118,9 @@ FROM scored"""
 
 
 def score_in_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hold-out pairs scored in 40 ordered chunks, all at once. Each chunk adds its partition to one result table."""
-    model = model_from_tables(spark, data_dir)
-    chunks, _ = side_by_side(
-        spark, lambda: with_chunks(_holdout_pairs(spark, data_dir), ["delivery_id"], HOLDOUT_CHUNKS), model.prepare_scoring
-    )
+    """The hold-out pairs scored in 40 ordered chunks at once. Each chunk adds a partition to one result table."""
+    model, pairs = model_from_tables(spark, data_dir), _holdout_pairs(spark, data_dir)
+    chunks, _ = side_by_side(spark, lambda: with_chunks(pairs, ["delivery_id"], HOLDOUT_CHUNKS), model.prepare_scoring)
     scored = model.score(chunks.frame).select("delivery_id", "chunk", "chunk_pos", "pos", "star_rating", "prediction")
     return publish(scored, new_folder(spark, "chunk-scores"), "chunk")
 
@@ -141,7 +141,8 @@ def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORE_REQUESTS_SQL = f"""
 WITH {REQUEST_PAIRS}, {scored_sql("pairs")}
 SELECT request_id, if(n_pairs IS NULL, 'error', 'ok') AS status, if(n_pairs = 0, [], scores) AS scores
-FROM lists LEFT JOIN (SELECT request_id, list(prediction ORDER BY pos) AS scores FROM scored GROUP BY 1) USING (request_id)"""
+FROM lists
+LEFT JOIN (SELECT request_id, list(prediction ORDER BY pos) AS scores FROM scored GROUP BY 1) USING (request_id)"""
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

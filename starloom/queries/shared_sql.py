@@ -6,7 +6,7 @@ from starloom.schemas import REVIEW_FIELDS
 
 
 def kept_sql(min_customer: int, min_product: int, source: str = "reviews") -> str:
-    """``kept``: the reviews that pass the long-tail filter. ``customer_index``, ``product_index``: their dictionaries."""
+    """``kept``: the reviews that pass the long-tail filter, with their ``customer_index`` and ``product_index``."""
     return f"""
 kept AS (
     SELECT * FROM (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,10 +27,7 @@ class LongTailGate:
 
     def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds = FOR_CATALOG):
         self._spark, self._folder, self._thresholds = spark, folder, thresholds
-        self._counts = {
-            side: UpsertTable(spark, f"{folder}/{side.noun}_counts", f"{side.id} {side.id_type}, review_count bigint", side.id)
-            for side in SIDES
-        }
+        self._counts = {side: self._counts_table(side) for side in SIDES}
         self._held = Versions(spark, f"{folder}/held")
         self._passed = AppendTable(spark, f"{folder}/passed", DELIVERY)
 
@@ -50,11 +47,8 @@ class LongTailGate:
         waiting = waiting.withColumns({f"{side.noun}_ready": F.lit(False) for side in SIDES})
         if batch:
             waiting = waiting.unionByName(self._spark.read.schema(_HELD).parquet(self._held.path(step - 1)))
-        ready = {
-            f"{side.noun}_ready": F.expr(f"{side.noun}_ready OR ({side.noun}_reviews >= {self._thresholds.of(side)}) IS TRUE")
-            for side in SIDES
-        }
-        judged = attach(waiting, {side.id: changed[side] for side in SIDES}, "left").withColumns(ready)
+        counted = attach(waiting, {side.id: changed[side] for side in SIDES}, "left")
+        judged = counted.withColumns({f"{side.noun}_ready": self._is_ready(side) for side in SIDES})
         passes = F.expr("customer_ready AND product_ready")
         side_by_side(
             self._spark,
@@ -65,7 +59,15 @@ class LongTailGate:
 
     def _count(self, deliveries: DataFrame, side: Side, step: int) -> Measured:
         """Store and return the new counts of the ids in this batch."""
-        before = self._counts[side].read(as_of=step - 1).withColumnRenamed("review_count", "before")
-        counts = review_counts(deliveries, side).join(before, side.id, "left")
-        changed = self._counts[side].upsert(counts.withColumn("review_count", F.expr("review_count + nvl(before, 0)")), step)
+        added = review_counts(deliveries, side)
+        before = self._counts[side].read(as_of=step - 1).join(added, side.id, "left_semi")
+        counts = before.unionByName(added).groupBy(side.id).agg(F.sum("review_count").alias("review_count"))
+        changed = self._counts[side].upsert(counts, step)
         return changed.select(side.id, F.col("review_count").alias(f"{side.noun}_reviews"))
+
+    def _is_ready(self, side: Side) -> Column:
+        return F.expr(f"{side.noun}_ready OR ({side.noun}_reviews >= {self._thresholds.of(side)}) IS TRUE")
+
+    def _counts_table(self, side: Side) -> UpsertTable:
+        schema = f"{side.id} {side.id_type}, review_count bigint"
+        return UpsertTable(self._spark, f"{self._folder}/{side.noun}_counts", schema, side.id)

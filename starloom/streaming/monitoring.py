@@ -47,13 +47,11 @@ class DailyError:
         return self._table.read().withColumn("mse", F.try_divide("squared_error", "n_scored")).drop("squared_error")
 
     def _add(self, deliveries: DataFrame, step: int) -> None:
-        new = self._model.score(deliveries).select(
-            "review_date", "prediction", squared_error().alias("squared_error")
-        )
-        new_days = new.groupBy("review_date").agg(
+        by_day = self._model.score(deliveries).groupBy("review_date")
+        new_days = by_day.agg(
             F.count("prediction").alias("n_scored"),
             F.expr("count_if(prediction IS NULL) AS n_unknown"),
-            F.sum("squared_error").alias("squared_error"),
+            F.sum(squared_error()).alias("squared_error"),
             F.lit(True).alias("changed"),
         )
         days = new_days.unionByName(self._table.read(as_of=step - 1), allowMissingColumns=True).groupBy("review_date")

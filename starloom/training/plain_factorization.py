@@ -35,7 +35,8 @@ def factorize_and_predict(
         return examples.withColumn("prediction", F.lit(0.0))
 
     blocks = SHUFFLE_PARTITIONS.of(spark)
-    stand_ins = for_both_sides(spark, lambda side: _StandIns(train, side, max(train.rows // blocks, HOT_KEY_ROWS.of(spark))))
+    hot_rows = max(train.rows // blocks, HOT_KEY_ROWS.of(spark))
+    stand_ins = for_both_sides(spark, lambda side: _StandIns(train, side, hot_rows))
     als = ALS(rank=width, maxIter=iterations, regParam=regularization, seed=seed, userCol=USER.idx, itemCol=ITEM.idx)
     fitted = als.setNumBlocks(blocks).fit(stand_ins[ITEM].split(stand_ins[USER].split(train.frame)))
 
@@ -66,11 +67,14 @@ class _StandIns:
         if not self.ranges:
             return ratings
         idx = F.expr(f"coalesce(start + pmod(xxhash64(example_id), size), {self.side.idx})")
-        return ratings.join(self._table(), self.side.idx, "left").withColumn(self.side.idx, idx).select(*ratings.columns)
+        with_ranges = ratings.join(self._table(), self.side.idx, "left")
+        return with_ranges.withColumn(self.side.idx, idx).select(*ratings.columns)
 
     def reunite(self, factors: DataFrame) -> DataFrame:
         idx, vector = self.side.idx, f"{self.side.name}_vector"
-        own = factors.where(F.col("id") < self.first).selectExpr(f"bigint(id) {idx}", f"cast(features AS array<double>) {vector}")
+        own = factors.where(F.col("id") < self.first).select(
+            F.col("id").cast("bigint").alias(idx), F.col("features").cast("array<double>").alias(vector)
+        )
         if not self.ranges:
             return own
         owners = self._table().selectExpr(idx, "explode(sequence(start, start + size - 1)) AS id")

@@ -5,8 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import threading
-import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
+from starloom.sources.files import NewFolder
+
 _ROW_OVERHEAD_BYTES = 32
+_SCRATCH_ROOT = "starloom.scratchRoot"
 _root_lock = threading.Lock()
 
 
@@ -54,7 +57,20 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_root(spark)}/starloom/{purpose}-{uuid.uuid4().hex[:12]}"
+    return NewFolder(spark, _scratch_root(spark), purpose).path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Within the block, :func:`new_folder` uses a folder of its own, which is removed when the block ends."""
+    context = spark.sparkContext
+    outer, folder = context.getLocalProperty(_SCRATCH_ROOT), NewFolder(spark, _scratch_root(spark), "job")
+    context.setLocalProperty(_SCRATCH_ROOT, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_ROOT, outer)
+        folder.discard()
 
 
 def checkpoint(frame: DataFrame, **totals: Column) -> Measured:
@@ -65,7 +81,7 @@ def checkpoint(frame: DataFrame, **totals: Column) -> Measured:
 
 
 def stage(frame: DataFrame, **totals: Column) -> Measured:
-    """Like :func:`checkpoint`, but as Parquet: for tables of reviews, which are large and read a few columns at a time."""
+    """Like :func:`checkpoint`, but as Parquet: for tables of reviews, which are read a few columns at a time."""
     return write_table(frame, new_folder(frame.sparkSession, "staged"), **totals)
 
 
@@ -87,6 +103,10 @@ def spread(table: DataFrame, *keys: str) -> DataFrame:
     return table.repartition(cores, *keys) if len(table.inputFiles()) < cores else table
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    return spark.sparkContext.getLocalProperty(_SCRATCH_ROOT) or f"{shared_root(spark)}/starloom"
+
+
 def _measures(frame: DataFrame, totals: Mapping[str, Column]) -> list[Column]:
     field_bytes = (_bytes_of(f"`{field.name}`", field.dataType) for field in frame.schema)
     row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *field_bytes])

@@ -1,4 +1,4 @@
-"""The model written as simply as possible, in one process and one example at a time, to hold Spark's results against."""
+"""The model written as simply as possible, one example at a time, to hold Spark's results against."""
 
 from __future__ import annotations
 

@@ -74,8 +74,8 @@ def test_the_descent_curve_is_that_of_the_plain_model(spark, awkward, as_if_huge
 def test_starting_values_are_xavier_uniform_and_repeatable(spark, shop):
     key = ["side", "tensor", "row_idx", "col_idx"]
     first, again = (training.init_parameters(spark, shop).orderBy(key).toArrow() for _ in range(2))
-    sizes = run_sql(f"WITH {kept_sql(5, 6)} SELECT count(DISTINCT customer_id), count(DISTINCT product_id) FROM kept", shop)
-    n_ids = dict(zip(("user", "item"), *rows_of(sizes)))
+    sizes = f"WITH {kept_sql(5, 6)} SELECT count(DISTINCT customer_id), count(DISTINCT product_id) FROM kept"
+    n_ids = dict(zip(("user", "item"), *rows_of(run_sql(sizes, shop))))
     assert first == again
 
     all_rows = []

@@ -109,7 +109,7 @@ def test_constant_scores_have_no_correlation(spark, model):
 
 
 def test_any_id_survives_the_csv_dictionary(spark, tmp_path):
-    ids = [*awkward_shop.PRODUCTS, "\r", "a\r\nb", "\t", '"', '""', '\\"', " ", "a\0b", "﻿x", "null", "product_id"]
+    ids = [*awkward_shop.PRODUCTS, "\r", "a\r\nb", "\t", '"', '""', '\\"', " ", "a\0b", "\ufeffx", "null", "product_id"]
     dictionary = small_table(spark, [(raw, idx) for idx, raw in enumerate(ids)], TABLES["saved_products"])
     assert write_dictionary(dictionary, ITEM, str(tmp_path / "csv")) == len(ids)
     assert_same_rows(read_dictionary(spark, ITEM, str(tmp_path / "csv")), rows_of(dictionary))

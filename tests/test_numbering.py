@@ -28,7 +28,7 @@ def test_ranks_in_hot_and_ordinary_groups_equal_a_window(spark, either_size):
 @pytest.mark.parametrize("n_rows", [0, 3, 40, 41, 119])
 def test_chunks_have_the_sizes_of_an_even_split(spark, n_rows):
     chunks = np.array_split(np.arange(n_rows), 40)
-    expected = [(pos, pos, chunk, at) for chunk, members in enumerate(chunks) for at, pos in enumerate(members.tolist())]
+    expected = [(pos, pos, chunk, at) for chunk, run in enumerate(chunks) for at, pos in enumerate(run.tolist())]
     assert_same_rows(with_chunks(spark.range(n_rows), ["id"], 40).frame, expected)
 
 

@@ -55,8 +55,8 @@ def test_a_long_field_full_of_quotes_stays_whole(spark):
 @pytest.mark.parametrize(
     "kind, readable, unreadable",
     [
-        ("int", {"+4": 4, "-007": -7, "0" * 30 + "1": 1, "2147483647": 2**31 - 1}, ["4.0", " 4", "2147483648", "-", "٤"]),
-        ("bigint", {"-9223372036854775808": -(2**63)}, ["9223372036854775808", "1e3", "NA", ""]),
+        ("int", {"+4": 4, "-007": -7, "0" * 30 + "1": 1, "2147483647": 2**31 - 1}, ["4.0", " 4", "2147483648"]),
+        ("bigint", {"-9223372036854775808": -(2**63)}, ["9223372036854775808", "1e3", "NA", "", "-", "٤"]),
         ("date", {"2020-02-29": date(2020, 2, 29)}, ["2021-02-29", "2021-2-3", "2021-02-03 ", "2021", "0000-01-01"]),
         ("string", {"NA": "NA", " x ": " x ", "null": "null"}, [""]),
     ],

@@ -23,7 +23,8 @@ def id_pairs(data_dir: str) -> list[tuple]:
 
 def assert_top_list(listed: list, counts: Counter) -> None:
     error = counts.total() / 5000
-    assert [row.rank for row in sorted(listed, key=lambda row: (-row.estimated_count, row.product_id))] == [*range(1, 51)]
+    listed = sorted(listed, key=lambda row: (-row.estimated_count, row.product_id))
+    assert [row.rank for row in listed] == [*range(1, 51)]
     assert all(abs(row.estimated_count - counts[row.product_id]) <= error for row in listed)
     omitted = counts.keys() - {row.product_id for row in listed}
     assert len(omitted) == len(counts) - 50
@@ -43,7 +44,8 @@ def test_review_count_quantiles(spark, data_dir):
     ids = dict(zip(("customer", "product"), zip(*id_pairs(data_dir))))
     for row in rows:
         counts = sorted(Counter(value for value in ids[row.side] if value is not None).values())
-        near = (count for at, count in enumerate(counts, 1) if abs(at - row.n_ids * row.pct / 100) <= row.n_ids / 200 + 1)
+        wanted, leeway = row.n_ids * row.pct / 100, row.n_ids / 200 + 1
+        near = (count for at, count in enumerate(counts, 1) if abs(at - wanted) <= leeway)
         assert row.n_ids == len(counts) and row.review_count in near
 
 

@@ -8,16 +8,17 @@ import sys
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 import starloom
 from starloom.plans.review_store import ReviewStore
-from starloom.session import session_settings, small_table
+from starloom.session import session_settings, side_by_side, small_table
 from starloom.sources.files import read_text, write_text
 from starloom.sources.tables import read_table
 from starloom.sources.versions import UpsertTable, Versions, publish, read_published
-from starloom.workspace import new_folder, shared_root
+from starloom.workspace import shared_root, stage, temporary_tables
 from tests import awkward_shop
 from tests.comparing import assert_same_rows, rows_of
 
@@ -88,10 +89,20 @@ def test_an_edit_replaces_all_values_even_by_null(spark, tmp_path):
 
 def test_settings_of_the_sessions_owner_win(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.starloom.hotKeyRows": "5"}):
-        assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.starloom.hotKeyRows")) == ("8", "5")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        assert spark.conf.get("spark.starloom.hotKeyRows") == "5"
     assert spark.conf.get("spark.starloom.hotKeyRows", None) is None
 
 
+def test_only_the_tables_of_a_block_go_with_it(spark):
+    lasting = stage(spark.range(3)).frame
+    with temporary_tables(spark):
+        (temporary,) = side_by_side(spark, lambda: stage(spark.range(5)).frame)
+        assert temporary.count() == 5
+    assert not any(Path(urlparse(file).path).exists() for file in temporary.inputFiles())
+    assert lasting.count() == stage(lasting).frame.count() == 3
+
+
 def session_stub(master: str, settings: dict[str, str]) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
@@ -99,7 +110,7 @@ def session_stub(master: str, settings: dict[str, str]) -> SimpleNamespace:
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = session_stub("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert new_folder(cluster, "model").startswith("hdfs:///shared/starloom/model-")
+    assert shared_root(cluster) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(session_stub("yarn", {}))
     assert os.path.isdir(shared_root(session_stub("local[2]", {})))

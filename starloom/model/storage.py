@@ -18,7 +18,7 @@ from starloom.model.towers import DenseLayer, RatingModel
 from starloom.schemas import SIDES, TABLES, USER, Side
 from starloom.session import side_by_side, small_table
 from starloom.sources.dictionary_files import read_dictionary, write_dictionary
-from starloom.sources.files import SUCCESS_MARKER, find, read_text, write_text
+from starloom.sources.files import is_complete, mark_complete, read_text, write_text
 from starloom.sources.tables import read_saved_dictionaries, read_table
 from starloom.sources.versions import Versions
 
@@ -54,7 +54,7 @@ def save_model(model: RatingModel, folder: str) -> None:
     )
     metadata = ModelMetadata(max_users, max_items, model.width, model.dropout_p)
     write_text(spark, f"{folder}/metadata.json", json.dumps(asdict(metadata)))
-    write_text(spark, f"{folder}/{SUCCESS_MARKER}", "")
+    mark_complete(spark, folder)
 
 
 def publish_model(model: RatingModel, folder: str, version: int | None = None) -> str:
@@ -68,7 +68,7 @@ def read_metadata(spark: SparkSession, folder: str) -> ModelMetadata:
 
 def load_model(spark: SparkSession, folder: str) -> RatingModel:
     """Load a model folder, or the newest version in a folder of published models, and check it against its metadata."""
-    if not find(spark, folder, SUCCESS_MARKER):
+    if not is_complete(spark, folder):
         _, folder = Versions(spark, folder).latest()
     metadata = read_metadata(spark, folder)
 

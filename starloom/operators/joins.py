@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from starloom.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from starloom.workspace import Measured
@@ -24,7 +25,7 @@ def attach(rows: DataFrame, lookups: Mapping[str, Measured], how: str = "inner")
     """Join ``rows`` to lookup tables, each of which has one row per value of the key that it is listed under.
 
     A lookup that was measured to be small is broadcast. A larger one is joined through a shuffle in which the
-    rows of each hot key are dealt out over all partitions. The salt is a hash of the whole row, so it survives
+    rows of each hot key are dealt out over all partitions. The salt is a hash of the row, so it survives
     retries; ``rows`` should hold only the columns that are needed, among them one that tells repeats apart.
     """
     shuffled = [key for key, lookup in lookups.items() if not can_broadcast(lookup)]
@@ -32,7 +33,7 @@ def attach(rows: DataFrame, lookups: Mapping[str, Measured], how: str = "inner")
     for key, hot_keys in _hot_keys(rows, shuffled).items():
         lookup = _for_shuffle_join(lookups[key])
         if hot_keys:
-            joined = _salted_join(joined, lookup, key, how, hot_keys, F.xxhash64(*rows.columns))
+            joined = _salted_join(joined, lookup, key, how, hot_keys, _row_hash(rows))
         else:
             joined = joined.join(lookup, key, how)
     for key, lookup in lookups.items():
@@ -68,6 +69,10 @@ def _hot_keys(rows: DataFrame, columns: list[str]) -> dict[str, list[Any]]:
     return {name: [row[name] for row in heaviest if row["_column"] == name] for name in columns}
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    return F.xxhash64(*(field.name for field in rows.schema if isinstance(field.dataType, (NumericType, StringType))))
+
+
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str, hot_keys: list[Any], row_hash: Column
 ) -> DataFrame:

@@ -46,6 +46,7 @@ def rating_distribution(reviews: DataFrame) -> DataFrame:
 
 def exploration_report(reviews: DataFrame, n: int = TOP_LIST_LENGTH) -> DataFrame:
     """The busiest customers, the most reviewed products and the distribution of stars, as sections of one table."""
+    # This window sees one row per star value.
     by_frequency = Window.orderBy(F.desc("review_count"), "star_rating")
     sections = {
         ("customer", USER.id): most_reviewed(review_counts(reviews, USER), USER.id, n),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starloom.operators.numbering import top_rows
@@ -18,16 +18,19 @@ _REGISTER_BITS = 14
 # A frequent-items sketch with m counters is off by at most 3.5 / m of all rows.
 _COUNTERS_PER_ERROR = 3.5
 
+_MERGE_LANES = 512
+
 
 def approx_matrix_shape(reviews: DataFrame) -> DataFrame:
     """One row: the reviews that have both ids, and estimates of their distinct customers, products and pairs."""
     keys = {"n_users": ["customer_id"], "n_items": ["product_id"], "n_cells": ["customer_id", "product_id"]}
-    return reviews.where("customer_id IS NOT NULL AND product_id IS NOT NULL").agg(
+    lanes = _in_lanes(reviews.where("customer_id IS NOT NULL AND product_id IS NOT NULL")).agg(
         F.count("*").alias("n_reviews"),
-        *(
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*key), _REGISTER_BITS)).alias(name)
-            for name, key in keys.items()
-        ),
+        *(F.hll_sketch_agg(F.xxhash64(*key), _REGISTER_BITS).alias(name) for name, key in keys.items()),
+    )
+    return lanes.agg(
+        F.expr("coalesce(sum(n_reviews), 0) AS n_reviews"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in keys),
     )
 
 
@@ -53,10 +56,17 @@ def approx_top_products(reviews: DataFrame, n: int = TOP_LIST_LENGTH, error: flo
     them to do so, the products are counted exactly.
     """
     counters = max(n, int(_COUNTERS_PER_ERROR / error))
-    sketch = reviews.where("product_id IS NOT NULL").selectExpr(f"approx_top_k(product_id, {n}, {counters})")
-    leaders = sketch.first()[0]
+    lanes = _in_lanes(reviews.where("product_id IS NOT NULL"))
+    sketches = lanes.agg(F.expr(f"approx_top_k_accumulate(product_id, {counters}) AS sketch"))
+    merged = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
+    leaders = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {n}))").collect()
     if len(leaders) == n:
         counts = small_table(reviews.sparkSession, leaders, "product_id string, estimated_count bigint")
     else:
         counts = review_counts(reviews, ITEM).withColumnRenamed("review_count", "estimated_count")
     return top_rows(counts, [F.desc("estimated_count"), "product_id"], n)
+
+
+def _in_lanes(rows: DataFrame) -> GroupedData:
+    """Sketches are first merged within lanes of partitions, so that no task has to merge those of a whole table."""
+    return rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES).groupBy("lane")

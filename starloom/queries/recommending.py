@@ -12,6 +12,7 @@ from starloom.operators.histories import last_titles, with_titles
 from starloom.operators.long_tail import FOR_CATALOG, filter_long_tail
 from starloom.queries.evaluating import EXAMPLE_USER
 from starloom.queries.shared_sql import ALL_SCORES, TOWERS, kept_sql, scored_sql, titles_sql
+from starloom.session import side_by_side
 from starloom.sources.tables import read_ratings, read_table
 from starloom.sources.versions import publish
 from starloom.workspace import new_folder
@@ -27,9 +28,10 @@ FROM scored"""
 def rank_catalog_for_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every common product, titled and ranked from most to least recommended, for the eighth most active customer."""
     kept = filter_long_tail(read_ratings(spark, data_dir, "product_title"), FOR_CATALOG)
-    customer_id = customer_at(kept, EXAMPLE_USER)
-    catalog = last_titles(kept).where(F.lit(customer_id is not None))
-    return recommending.rank_products(model_from_tables(spark, data_dir), customer_id, catalog)
+    customer_id, model = side_by_side(
+        spark, lambda: customer_at(kept, EXAMPLE_USER), lambda: model_from_tables(spark, data_dir)
+    )
+    return recommending.rank_products(model, customer_id, last_titles(kept).where(F.lit(customer_id is not None)))
 
 
 RECOMMEND_FOR_ALL_CUSTOMERS_SQL = f"""

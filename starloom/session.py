@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Table sizes are reported through this queue, which must not overflow in stages with very many tasks.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Training and streaming run the same short steps many times. These settings cut the fixed cost of each step:
     # generated code is compiled once and shared, and Python workers are reached without TCP delays.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -30,6 +34,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many running blocks rely on each temporary setting of each session.
+_borrowers: Counter[tuple[int, str]] = Counter()
+_settings_lock = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Its master, resources and ``spark.checkpoint.dir`` come from the cluster's configuration."""
@@ -38,15 +46,20 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of ``settings`` that the session's owner has not chosen, until the block ends."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply those of ``settings`` that the session's owner has not chosen, until no block needs them any more."""
+    with _settings_lock:
+        names = [name for name in settings if _borrowers[id(spark), name] or spark.conf.get(name, None) is None]
+        for name in names:
+            _borrowers[id(spark), name] += 1
+            spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _settings_lock:
+            for name in names:
+                _borrowers[id(spark), name] -= 1
+                if not _borrowers[id(spark), name]:
+                    spark.conf.unset(name)
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

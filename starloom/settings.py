@@ -29,3 +29,11 @@ SEARCH_BLOCK_BYTES = Setting("spark.starloom.searchBlockBytes", 32 * 2**20)
 SHARD_BYTES = Setting("spark.starloom.shardBytes", 256 * 2**20)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
+_TASKS_PER_CORE = 8
+
+
+def tasks_for(spark: SparkSession, n_jobs: int) -> int:
+    """One task for each job of bounded size, or several jobs per task once there are plenty for the cluster."""
+    plenty = max(SHUFFLE_PARTITIONS.of(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return max(min(n_jobs, plenty), 1)

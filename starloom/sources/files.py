@@ -34,6 +34,16 @@ def write_text(spark: SparkSession, file: str, text: str) -> None:
         raise OSError(f"Could not create {file}.")
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    return bool(find(spark, folder, SUCCESS_MARKER))
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Write the success marker, unless Spark's writer has already done so."""
+    if not is_complete(spark, folder):
+        write_text(spark, f"{folder}/{SUCCESS_MARKER}", "")
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     system, path = _locate(spark, file)
     stream = system.open(path)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.sources.files import SUCCESS_MARKER, NewFolder, find
+from starloom.sources.files import SUCCESS_MARKER, NewFolder, find, mark_complete
 from starloom.workspace import Measured, measure, write_table
 
 
@@ -47,6 +47,7 @@ class Versions:
             return paths[number]
         self._made[number] = made = NewFolder(self.spark, self.folder, f"v{number:06d}")
         write(made.path)
+        mark_complete(self.spark, made.path)
         return made.path
 
     def add_table(self, frame: DataFrame, number: int, **totals: Column) -> Measured:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starloom.schemas import RATING_COLUMNS, TABLES
 from starloom.session import session_settings
+from starloom.workspace import new_folder, temporary_tables
 
 Trigger = Mapping[str, Any]
 
@@ -19,7 +20,7 @@ DELIVERY = "delivery_id bigint, customer_id bigint, product_id string, star_rati
 
 # Process what has landed and stop, or keep running.
 CATCH_UP: Trigger = {"availableNow": True}
-KEEP_RUNNING: Trigger = {"processingTime": "0 seconds"}
+KEEP_RUNNING: Trigger = {"processingTime": "1 second"}
 
 # A repeat may come at any time, so the ids seen never expire. RocksDB keeps them off the executors' heaps.
 _STATE_SETTINGS = {
@@ -62,14 +63,17 @@ def start(writer: DataStreamWriter, state_dir: str, trigger: Trigger, spark: Spa
 def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], state_dir: str, trigger: Trigger
 ) -> StreamingQuery:
-    """Call ``handle`` with each micro-batch and its number. After a failure it gets the same batch and number again."""
+    """Call ``handle`` with each micro-batch and its number. After a failure it gets the same batch and number again.
+
+    The batch is first written to the shared folder. That runs its stateful steps exactly once and commits their
+    state, however often ``handle`` reads the batch, and even if it finds its work already done.
+    """
+    spark = stream.sparkSession
 
     def run(batch: DataFrame, number: int) -> None:
-        # Reading the whole batch once commits its state, even where ``handle`` finds that its work is already done.
-        batch.persist().write.format("noop").mode("append").save()
-        try:
-            handle(batch, number)
-        finally:
-            batch.unpersist()
-
-    return start(stream.writeStream.outputMode("update").foreachBatch(run), state_dir, trigger, stream.sparkSession)
+        with temporary_tables(spark):
+            folder = new_folder(spark, "batch")
+            batch.write.parquet(folder)
+            handle(spark.read.schema(batch.schema).parquet(folder), number)
+
+    return start(stream.writeStream.outputMode("update").foreachBatch(run), state_dir, trigger, spark)

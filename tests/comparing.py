@@ -23,8 +23,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(table).columns)))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
@@ -37,8 +36,8 @@ def assert_same_rows(actual: DataFrame | pa.Table | Iterable[Sequence], expected
         assert _is_close(found, wanted), f"{found} != {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
+    actual, expected = _as_arrow(result), run_sql(sql, data_dir)
     assert [(field.name, _kind(field.type)) for field in actual.schema] == [
         (field.name, _kind(field.type)) for field in expected.schema
     ]
@@ -51,6 +50,10 @@ def physical_plan(result: DataFrame) -> str:
     return output.getvalue()
 
 
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _kind(kind: pa.DataType) -> str:
     return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
 

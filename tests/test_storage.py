@@ -35,7 +35,7 @@ def test_a_failed_write_leaves_the_published_table_as_it_was(spark, tmp_path):
 def test_only_the_maker_of_a_version_can_remove_it(spark, tmp_path):
     earlier_run, this_run = Versions(spark, str(tmp_path)), Versions(spark, str(tmp_path))
     for versions in (earlier_run, this_run, this_run):
-        versions.add(lambda path: write_text(spark, f"{path}/_SUCCESS", ""))
+        versions.add(lambda path: write_text(spark, f"{path}/note", ""))
     this_run.discard_own(before=2)
     assert list(this_run.paths()) == [0, 2]
 

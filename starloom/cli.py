@@ -14,11 +14,11 @@ from starloom.operators.evaluation import holdout_error
 from starloom.operators.recommending import LIST_LENGTH, recommend, recommend_approximately
 from starloom.operators.requests import answer_requests
 from starloom.plans.end_to_end import recommend_from_files
-from starloom.plans.ingest import explore, ingest
+from starloom.plans.ingest import explore, ingest, report_faults
 from starloom.plans.train import prepare_folder, train_folder
 from starloom.schemas import RATING_COLUMNS
 from starloom.session import build_session
-from starloom.sources.review_files import read_reviews
+from starloom.sources.review_files import read_lines, read_reviews
 from starloom.sources.versions import publish
 from starloom.streaming.running import CATCH_UP, KEEP_RUNNING, stream_table
 from starloom.streaming.serving import NewestModel, RequestScorer
@@ -42,6 +42,12 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingest(spark, args.input_dir, args.output_dir)
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Count the raw lines that ingest would skip or repair, and quarantine the skipped ones."""
+    faults = report_faults(read_lines(spark, args.input_dir), args.quarantine_dir)
+    return faults.groupBy("fault", "skipped").count().orderBy("fault")
+
+
 def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the distribution of stars, the most reviewed products and the busiest customers of raw files."""
     return explore(spark, args.input_dir).orderBy(["section", "rank"], ascending=[False, True])
@@ -102,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     add("ingest", _ingest, "input_dir", "output_dir", show=5)
+    add("check", _check, "input_dir", "quarantine_dir")
     add("explore", _explore, "input_dir", show=120)
     add("prepare", _prepare, "input_dir", "output_dir")
     train = add("train", _train, "input_dir", "model_dir", show=100)

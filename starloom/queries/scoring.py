@@ -147,7 +147,8 @@ LEFT JOIN (SELECT request_id, list(prediction ORDER BY pos) AS scores FROM score
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's list of predicted ratings, as read back from its written JSON response."""
-    answers = requests.answer_requests(read_requests(spark, data_dir), model_from_tables(spark, data_dir))
+    calls = spread(read_requests(spark, data_dir), "request_id")
+    answers = requests.answer_requests(calls, model_from_tables(spark, data_dir))
     responses = publish(answers, new_folder(spark, "responses"))
     return responses.select("request_id", "status", response_scores("response").alias("scores"))
 

@@ -26,11 +26,9 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Table sizes are reported through this queue, which must not overflow in stages with very many tasks.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
-    # Training and streaming run the same short steps many times. These settings cut the fixed cost of each step:
-    # generated code is compiled once and shared, and Python workers are reached without TCP delays.
+    # Training and streaming run the same short steps many times. These settings cut the fixed cost of each step.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

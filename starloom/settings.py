@@ -28,6 +28,10 @@ SEARCH_BLOCK_BYTES = Setting("spark.starloom.searchBlockBytes", 32 * 2**20)
 # The parameters that one training shard holds if no id repeats in it.
 SHARD_BYTES = Setting("spark.starloom.shardBytes", 256 * 2**20)
 
+# The lines in one piece of a raw file, and the stored size from which a file is cut into pieces as it is read.
+PIECE_LINES = Setting("spark.starloom.pieceLines", 100_000)
+LARGE_FILE_BYTES = Setting("spark.starloom.largeFileBytes", 64 * 2**20)
+
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
 _TASKS_PER_CORE = 8

@@ -6,16 +6,18 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from starloom import settings as limits
 from starloom.session import DEFAULT_SETTINGS, session_settings
-from starloom.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SEARCH_BLOCK_BYTES, SHARD_BYTES
 from tests import awkward_shop
 
 # Limits so low that tiny tables take the code paths that are meant for huge ones.
 AS_IF_HUGE = {
-    BROADCAST_BYTES.name: "0",
-    HOT_KEY_ROWS.name: "40",
-    SEARCH_BLOCK_BYTES.name: "8192",
-    SHARD_BYTES.name: "400000",
+    limits.BROADCAST_BYTES.name: "0",
+    limits.HOT_KEY_ROWS.name: "40",
+    limits.SEARCH_BLOCK_BYTES.name: "8192",
+    limits.SHARD_BYTES.name: "400000",
+    limits.PIECE_LINES.name: "45",
+    limits.LARGE_FILE_BYTES.name: "1000",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
@@ -30,6 +32,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.python.unix.domain.socket.enabled": "true",
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

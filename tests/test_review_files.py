@@ -18,6 +18,7 @@ from starloom.sources.review_files import read_lines, read_reviews, write_review
 from starloom.sources.tables import read_table
 from starloom.sources.versions import read_published
 from tests.comparing import assert_same_rows, rows_of
+from tests.conftest import AS_IF_HUGE
 
 
 def split_by_hand(line: str) -> list[str]:
@@ -83,15 +84,19 @@ def test_plain_files_are_numbered_by_name_then_line(spark, tmp_path):
     )
 
 
-def test_a_long_file_is_stored_in_pieces_and_read_as_one(spark, awkward, tmp_path):
-    lines = read_table(spark, awkward, "review_lines")
-    write_review_files(lines, str(tmp_path / "pieces"), lines_per_piece=45)
-    write_review_files(lines, str(tmp_path / "whole"))
+def test_a_long_file_reads_the_same_whole_stored_in_pieces_or_cut_while_reading(spark, awkward, tmp_path):
+    lines, whole, pieces = read_table(spark, awkward, "review_lines"), str(tmp_path / "whole"), str(tmp_path / "pieces")
+    write_review_files(lines, whole)
+    expected = rows_of(read_reviews(spark, whole))
 
-    assert len(list(tmp_path.glob("pieces/file_name=b.tsv.gz/*/*.gz"))) == 12
-    assert_same_rows(read_lines(spark, str(tmp_path / "pieces")).select(*lines.columns), rows_of(lines))
-    from_pieces, from_whole = (read_reviews(spark, str(tmp_path / name)) for name in ("pieces", "whole"))
-    assert_same_rows(from_pieces, rows_of(from_whole))
+    with session_settings(spark, AS_IF_HUGE):
+        write_review_files(lines, pieces)
+        assert len(list(tmp_path.glob("pieces/file_name=b.tsv.gz/*/*.gz"))) == 12
+        for folder in (pieces, whole):
+            assert_same_rows(read_lines(spark, folder).select(*lines.columns), rows_of(lines))
+            assert_same_rows(read_reviews(spark, folder), expected)
+        tasks = read_lines(spark, whole).where("file_name = 'b.tsv.gz'").select(F.spark_partition_id())
+        assert tasks.distinct().count() > 1
 
 
 def test_a_file_that_spark_reads_in_blocks_is_refused(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from typing import Any
 
@@ -9,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from starloom.session import small_table
 from starloom.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from starloom.workspace import Measured
 
 _SAMPLED_ROWS_OF_HOT_KEY = 50
 _MAX_SALTED_KEYS = 1000
-_SALTS_PER_PARTITION = 8
+_SALTS_PER_HOT_KEY_ROWS = 8
+_MAX_SALTS_PER_PARTITION = 8
 
 
 def can_broadcast(table: Measured) -> bool:
@@ -25,15 +28,15 @@ def attach(rows: DataFrame, lookups: Mapping[str, Measured], how: str = "inner")
     """Join ``rows`` to lookup tables, each of which has one row per value of the key that it is listed under.
 
     A lookup that was measured to be small is broadcast. A larger one is joined through a shuffle in which the
-    rows of each hot key are dealt out over all partitions. The salt is a hash of the row, so it survives
+    rows of each hot key are dealt out over many partitions. The salt is a hash of the row, so it survives
     retries; ``rows`` should hold only the columns that are needed, among them one that tells repeats apart.
     """
     shuffled = [key for key, lookup in lookups.items() if not can_broadcast(lookup)]
     joined = rows
-    for key, hot_keys in _hot_keys(rows, shuffled).items():
+    for key, salts in _salts_of_hot_keys(rows, shuffled).items():
         lookup = _for_shuffle_join(lookups[key])
-        if hot_keys:
-            joined = _salted_join(joined, lookup, key, how, hot_keys, _row_hash(rows))
+        if salts:
+            joined = _salted_join(joined, lookup, key, how, salts, _row_hash(rows))
         else:
             joined = joined.join(lookup, key, how)
     for key, lookup in lookups.items():
@@ -49,10 +52,11 @@ def _for_shuffle_join(lookup: Measured) -> DataFrame:
     return lookup.frame.hint("shuffle_hash") if fits else lookup.frame
 
 
-def _hot_keys(rows: DataFrame, columns: list[str]) -> dict[str, list[Any]]:
-    """The heaviest values of each column, judged from one sample. They decide how a join runs, never its result.
+def _salts_of_hot_keys(rows: DataFrame, columns: list[str]) -> dict[str, dict[Any, int]]:
+    """For each column, its heaviest values with a number of salts in proportion to their rows.
 
-    A value beyond the list holds under a thousandth of the rows and is left to Spark's adaptive skew join.
+    They are judged from one sample, which decides how a join runs but never its result. A value beyond the list holds
+    under a thousandth of the rows and is left to Spark's adaptive skew join.
     """
     if not columns:
         return {}
@@ -66,7 +70,12 @@ def _hot_keys(rows: DataFrame, columns: list[str]) -> dict[str, list[Any]]:
         .orderBy(F.desc("_rows"))
         .take(_MAX_SALTED_KEYS * len(columns))
     )
-    return {name: [row[name] for row in heaviest if row["_column"] == name] for name in columns}
+    salts: dict[str, dict[Any, int]] = {name: {} for name in columns}
+    most = _MAX_SALTS_PER_PARTITION * SHUFFLE_PARTITIONS.of(rows.sparkSession)
+    for row in heaviest:
+        wanted = math.ceil(_SALTS_PER_HOT_KEY_ROWS * row["_rows"] / fraction / hot_rows)
+        salts[row["_column"]][row[row["_column"]]] = min(wanted, most)
+    return salts
 
 
 def _row_hash(rows: DataFrame) -> Column:
@@ -74,12 +83,16 @@ def _row_hash(rows: DataFrame) -> Column:
 
 
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, hot_keys: list[Any], row_hash: Column
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, salts: Mapping[Any, int], row_hash: Column
 ) -> DataFrame:
-    is_hot = F.coalesce(F.col(key).isin([value for value in hot_keys if value is not None]), F.lit(False))
-    if None in hot_keys:
-        is_hot |= F.col(key).isNull()
-    salts = F.when(is_hot, _SALTS_PER_PARTITION * SHUFFLE_PARTITIONS.of(rows.sparkSession)).otherwise(1).cast("bigint")
-    salted_rows = rows.withColumn("_salt", F.pmod(row_hash, salts))
-    salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(salted_lookup, [key, "_salt"], how).drop("_salt")
+    """Each row takes one of its key's salts, and the lookup row is repeated for all of them."""
+    schema = f"_hot_key {rows.schema[key].dataType.simpleString()}, _salts bigint"
+
+    def with_salt(table: DataFrame, salt: Column) -> DataFrame:
+        hot_keys = F.broadcast(small_table(rows.sparkSession, list(salts.items()), schema))
+        marked = table.join(hot_keys, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        return marked.select(*table.columns, salt.alias("_salt"))
+
+    n_salts = F.coalesce("_salts", F.lit(1))
+    one_salt, every_salt = F.pmod(row_hash, n_salts), F.explode(F.sequence(F.lit(0), n_salts - 1))
+    return with_salt(rows, one_salt).join(with_salt(lookup, every_salt), [key, "_salt"], how).drop("_salt")

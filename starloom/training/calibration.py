@@ -1,0 +1,27 @@
+"""Correcting the overall level of a model's scores."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from starloom.model.towers import DenseLayer, RatingModel
+from starloom.schemas import USER
+
+
+def calibrate(model: RatingModel, examples: DataFrame) -> RatingModel:
+    """Multiply all scores by the one factor that best fits the 'train' rows of ``examples``. No ranking changes.
+
+    Dropout pulls scores down, the more so the less even the towers are. From a fresh start that hardly matters, but
+    it can cost a warm-started model all that it gains over predicting the mean.
+    """
+    train = examples.where("split = 'train'").select("example_id", "customer_id", "product_id", "rating")
+    scored = model.score(train, keep_unknown=False)
+    factor = scored.selectExpr("try_divide(sum(prediction * rating), sum(prediction * prediction))").first()[0]
+    if factor is None or factor <= 0:
+        return model
+    layer = model.layers[USER]
+    scaled = DenseLayer(np.float32(factor * layer.weight), np.float32(factor * layer.bias))
+    return replace(model, layers={**model.layers, USER: scaled})

@@ -32,7 +32,7 @@ def test_equals_a_plain_join(rows, lookup, either_size, how):
 def test_no_task_gets_a_whole_hot_key(rows, lookup, as_if_huge):
     attached = attach(rows, {"key": lookup}, "left")
     sizes = attached.select(F.spark_partition_id().alias("task"), "value").groupBy("task")
-    assert "Broadcast" not in physical_plan(attached)
+    assert "SortMergeJoin" in physical_plan(attached)
     assert max(row.n for row in sizes.agg(F.count("*").alias("n"), F.max("value")).collect()) < 6000 / 4
 
 

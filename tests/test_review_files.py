@@ -1,4 +1,7 @@
-"""Raw files: splitting and typing lines, numbering rows across files, and rerunning an ingest."""
+"""Raw files: splitting and typing lines, numbering rows across files, and rerunning an ingest.
+
+The broken lines here are made up for the tests.
+"""
 
 from __future__ import annotations
 

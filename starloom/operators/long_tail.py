@@ -73,10 +73,10 @@ def dense_core(reviews: DataFrame, thresholds: Thresholds) -> DataFrame:
     return _with_counts(reviews, counts)
 
 
-def matrix_cells(reviews: DataFrame) -> DataFrame:
+def matrix_cells(reviews: DataFrame, *more_columns: str) -> DataFrame:
     """The filled cells of the rating matrix: each customer and product pair with its ``n_reviews``."""
     paired = reviews.where("customer_id IS NOT NULL AND product_id IS NOT NULL")
-    return paired.groupBy("customer_id", "product_id").agg(F.count("*").alias("n_reviews"))
+    return paired.groupBy("customer_id", "product_id", *more_columns).agg(F.count("*").alias("n_reviews"))
 
 
 def matrix_shapes(reviews: DataFrame, min_customers: Sequence[int], min_products: Sequence[int]) -> DataFrame:
@@ -98,7 +98,7 @@ def matrix_shapes(reviews: DataFrame, min_customers: Sequence[int], min_products
         return best_tiers.groupBy(*tier_names).count().collect()
 
     tiers = for_both_sides(spark, tiers_of)
-    cells = stage(attach(matrix_cells(reviews), {side.id: tiers[side] for side in SIDES})).frame
+    cells = stage(matrix_cells(attach(reviews, {side.id: tiers[side] for side in SIDES}), *tier_names)).frame
     cell_counts, user_counts, item_counts = side_by_side(
         spark,
         cells.groupBy(*tier_names).agg(F.count("*").alias("count"), F.sum("n_reviews").alias("n_reviews")).collect,

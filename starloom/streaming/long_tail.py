@@ -21,8 +21,9 @@ _HELD = f"{DELIVERY}, customer_ready boolean, product_ready boolean"
 class LongTailGate:
     """Passes a delivery on, once, as soon as its customer and its product have enough reviews.
 
-    Until then it is held back, and remembers which of the two is ready. Counts only grow, so a batch needs to look
-    only at the counts that it changed. Step 0 stores the counts of the history, and batch ``n`` is step ``n + 1``.
+    Until then it is held back, and remembers which of the two is ready. Counts only grow, so a batch checks the held
+    deliveries only against the counts that it changed. Step 0 stores the counts of the history, and batch ``n`` is
+    step ``n + 1``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds = FOR_CATALOG):

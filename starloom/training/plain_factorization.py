@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.stat import Summarizer
@@ -12,11 +14,15 @@ from starloom.functions.vectors import unrolled_dot
 from starloom.operators.joins import attach
 from starloom.schemas import ITEM, SIDES, USER, Side
 from starloom.session import for_both_sides, small_table
-from starloom.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from starloom.settings import HOT_KEY_ROWS
 from starloom.workspace import Measured, checkpoint, stage
 
 _MAX_ALS_ID = 2**31 - 1
 
+# ALS sends a message between every user block and every item block, so each such pair should have some ratings.
+_ROWS_PER_BLOCK_PAIR = 2500
+_MAX_ROWS_PER_BLOCK = 10_000_000
+
 
 def factorize_and_predict(
     examples: DataFrame, width: int = 64, iterations: int = 5, regularization: float = 0.2, seed: int = 0
@@ -34,7 +40,7 @@ def factorize_and_predict(
     if not train.rows:
         return examples.withColumn("prediction", F.lit(0.0))
 
-    blocks = SHUFFLE_PARTITIONS.of(spark)
+    blocks = math.ceil(max(math.sqrt(train.rows / _ROWS_PER_BLOCK_PAIR), train.rows / _MAX_ROWS_PER_BLOCK))
     hot_rows = max(train.rows // blocks, HOT_KEY_ROWS.of(spark))
     stand_ins = for_both_sides(spark, lambda side: _StandIns(train, side, hot_rows))
     als = ALS(rank=width, maxIter=iterations, regParam=regularization, seed=seed, userCol=USER.idx, itemCol=ITEM.idx)

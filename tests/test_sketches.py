@@ -38,6 +38,10 @@ def test_matrix_shape(spark, data_dir):
     assert estimates == pytest.approx([len(set(values)) for values in (*zip(*pairs), pairs)], rel=0.05, abs=2)
 
 
+def test_matrix_shape_without_reviews_is_all_zero(spark, empty_shop):
+    assert exploring.approx_matrix_shape(spark, empty_shop).collect() == [(0, 0, 0, 0)]
+
+
 def test_review_count_quantiles(spark, data_dir):
     rows = exploring.approx_review_count_quantiles(spark, data_dir).collect()
     assert len(rows) == 12

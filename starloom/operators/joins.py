@@ -16,7 +16,7 @@ from starloom.workspace import Measured
 
 _SAMPLED_ROWS_OF_HOT_KEY = 50
 _MAX_SALTED_KEYS = 1000
-_SALTS_PER_HOT_KEY_ROWS = 8
+_MIN_SALTS = 8
 _MAX_SALTS_PER_PARTITION = 8
 
 
@@ -73,8 +73,8 @@ def _salts_of_hot_keys(rows: DataFrame, columns: list[str]) -> dict[str, dict[An
     salts: dict[str, dict[Any, int]] = {name: {} for name in columns}
     most = _MAX_SALTS_PER_PARTITION * SHUFFLE_PARTITIONS.of(rows.sparkSession)
     for row in heaviest:
-        wanted = math.ceil(_SALTS_PER_HOT_KEY_ROWS * row["_rows"] / fraction / hot_rows)
-        salts[row["_column"]][row[row["_column"]]] = min(wanted, most)
+        column, estimated_rows = row["_column"], row["_rows"] / fraction
+        salts[column][row[column]] = min(math.ceil(_MIN_SALTS * estimated_rows / hot_rows), most)
     return salts
 
 

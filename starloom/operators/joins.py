@@ -34,7 +34,7 @@ def attach(rows: DataFrame, lookups: Mapping[str, Measured], how: str = "inner")
     shuffled = [key for key, lookup in lookups.items() if not can_broadcast(lookup)]
     joined = rows
     for key, salts in _salts_of_hot_keys(rows, shuffled).items():
-        lookup = _for_shuffle_join(lookups[key])
+        lookup = for_shuffle_join(lookups[key])
         if salts:
             joined = _salted_join(joined, lookup, key, how, salts, _row_hash(rows))
         else:
@@ -45,7 +45,7 @@ def attach(rows: DataFrame, lookups: Mapping[str, Measured], how: str = "inner")
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
 
 
-def _for_shuffle_join(lookup: Measured) -> DataFrame:
+def for_shuffle_join(lookup: Measured) -> DataFrame:
     """A hash join spares sorting the rows. It is asked for only if one partition of the lookup is small."""
     spark = lookup.frame.sparkSession
     fits = lookup.n_bytes / SHUFFLE_PARTITIONS.of(spark) <= BROADCAST_BYTES.of(spark)

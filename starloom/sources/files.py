@@ -19,6 +19,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` in full, with the scheme of the storage that Spark takes it to be on."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def write_text(spark: SparkSession, file: str, text: str) -> None:
     """Create a file, which must not exist yet. It appears whole or not at all."""
     system, path = _locate(spark, file)

@@ -13,12 +13,14 @@ def sainte_lague(parties: DataFrame) -> DataFrame:
     """Share out each house's seats by the highest quotients ``votes / 1``, ``votes / 3``, ``votes / 5`` and so on.
 
     ``parties`` has one row per ``house`` and ``party``, neither null, with positive ``votes`` and the house's
-    ``house_seats``. Returns ``house``, ``party`` and ``seats``. Of equal quotients, the smaller party value wins.
+    ``house_seats``. Returns the first three and ``seats``. Of equal quotients, the smaller party value wins.
 
     The method equals rounding every party's votes by a common divisor, and rounding moves the total by at most half
     a seat per party. That brackets the divisor, so only the few quotients per party inside the bracket are listed
     and ranked, however many seats there are.
     """
+    # Stored first: where there is one house, Spark would otherwise fold its constant and join without a key.
+    parties = checkpoint(parties).frame
     houses = parties.groupBy("house").agg(F.sum("votes").alias("all_votes"), F.count("*").alias("n_parties"))
     slack = F.col("n_parties") / 2 + 1
     bracketed = checkpoint(
@@ -27,13 +29,13 @@ def sainte_lague(parties: DataFrame) -> DataFrame:
         )
     ).frame
     quotients = bracketed.withColumn("seat", F.explode(F.sequence("sure", "most"))).select(
-        "house", "party", "sure", (F.col("votes") / (2 * F.col("seat") + 1)).alias("quotient")
+        "house", "party", "votes", "sure", (F.col("votes") / (2 * F.col("seat") + 1)).alias("quotient")
     )
     contested = bracketed.groupBy("house").agg((F.max("house_seats") - F.sum("sure")).alias("contested"))
     return (
         with_rank_in_group(quotients, "house", [F.desc("quotient"), "party"], "rank")
         .join(contested, "house")
-        .groupBy("house", "party")
+        .groupBy("house", "party", "votes")
         .agg((F.max("sure") + F.count_if(F.col("rank") <= F.col("contested"))).alias("seats"))
     )
 

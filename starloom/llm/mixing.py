@@ -21,7 +21,7 @@ from starloom.llm.apportionment import sainte_lague
 from starloom.llm.steps import whole_row
 from starloom.llm.words import WORD_PATTERN
 from starloom.operators.numbering import with_position
-from starloom.workspace import checkpoint, stage
+from starloom.workspace import stage
 
 
 @dataclass(frozen=True)
@@ -132,13 +132,13 @@ def _shard_quotas(sizes: DataFrame, sources: DataFrame, settings: Mixing) -> Dat
             "0 AS house", "source_no AS party", "target AS votes", f"{n_blocks}L AS house_seats"
         )
     )
-    shards = checkpoint(
+    shards = (
         _with_shard(sizes.where("size > 0"), sources, settings)
         .groupBy(F.col("source_no").alias("house"), F.col("shard").alias("party"))
         .agg(F.sum("size").alias("votes"))
         .join(by_source.selectExpr("party AS house", "seats AS house_seats"), "house")
-    ).frame
-    return shards.join(sainte_lague(shards), ["house", "party"]).selectExpr(
+    )
+    return sainte_lague(shards).selectExpr(
         "house AS source_no", "party AS shard", "votes AS shard_size", "seats AS shard_blocks"
     )
 

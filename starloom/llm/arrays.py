@@ -76,3 +76,10 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     changed = np.ones(len(columns[0]), bool)
     changed[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
     return changed
+
+
+def chop(lengths: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut runs into pieces of at most ``longest``: each piece's run, its start within that run, and its length."""
+    n_pieces = -(-lengths // longest)
+    run, start = owners(n_pieces), ranges(np.zeros_like(n_pieces), n_pieces) * longest
+    return run, start, np.minimum(lengths[run] - start, longest)

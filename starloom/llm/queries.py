@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 
 from starloom.llm.importance import resample
 from starloom.llm.mixing import Mix, cyclic_weights, plan_mix
+from starloom.llm.repeats.phrases import remove_repeated_phrases
+from starloom.llm.repeats.suffixes import remove_repeated_bytes
+from starloom.llm.sketching.near_duplicates import near_duplicate_groups
 from starloom.llm.tokens.bpe import BytePairTokenizer, round_trip
 from starloom.llm.tokens.counting import UnigramVocabulary, count_tokens
+from starloom.llm.vectors.near_duplicates import near_duplicate_vectors
+from starloom.llm.vectors.neighbours import build_index, nearest_neighbours
 
 SOURCE_WEIGHTS = (1, 2, 3)
+QUERY_EVERY = 20
+NEIGHBOURS = 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +67,58 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "lossless",
     )
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every repeat of 100 bytes or more is removed, and a digest of the rest."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.array_size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_phrase_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every repeat of 20 words or more is removed, and a digest of the rest."""
+    removed = remove_repeated_phrases(read_table(spark, data_dir, "documents"))
+    return removed.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+REPEATED_PHRASE_DEDUP_SQL = r"""
+WITH split AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+words AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split),
+windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS phrase, count(*) OVER ahead AS n_words FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+),
+repeats AS (
+    SELECT doc_id, place FROM windows WHERE n_words = 20
+    QUALIFY row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1
+),
+covered AS (SELECT doc_id, unnest(range(place, place + 20)) AS place FROM repeats),
+kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM words ANTI JOIN covered USING (doc_id, place) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(text, '')) AS kept_sha256
+FROM split LEFT JOIN kept USING (doc_id)
+"""
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 75% of their five-word shingles, and keep the first of each group."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of one label whose cosine is 0.98 or more, and keep the first of each group."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all embeddings for the 20 largest inner products with each one whose id is divisible by 20."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)

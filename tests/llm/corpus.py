@@ -49,3 +49,17 @@ def stored_rows(data_dir: str, table: str, columns: Sequence[str]) -> list[tuple
 
 def stored_documents(data_dir: str) -> list[Document]:
     return stored_rows(data_dir, "documents", ["doc_id", "text"])
+
+
+def smallest_reachable(links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while parents.setdefault(node, node) != node:
+            node = parents[node]
+        return node
+
+    for link in links:
+        smaller, larger = sorted(map(root, link))
+        parents[larger] = smaller
+    return {node: root(node) for node in parents}

@@ -16,11 +16,14 @@ _ROW_BYTES = 64
 def slices(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows that hold about ``n_bytes`` of ``column``, to bound a task's memory."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES)
-        cuts = np.flatnonzero(np.diff(ends // n_bytes)) + 1
-        for start, end in pairwise([0, *cuts, len(batch)]):
-            if end > start:
-                yield batch.slice(start, end - start)
+        for rows in portions(pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES, n_bytes):
+            yield batch[rows]
+
+
+def portions(sizes: np.ndarray, total: int = _SLICE_BYTES) -> list[slice]:
+    """Consecutive runs of items whose sizes add up to about ``total``."""
+    starts = np.flatnonzero(changes(offsets_of(sizes)[:-1] // total))
+    return [slice(start, end) for start, end in pairwise([*starts, len(sizes)])]
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -78,8 +81,10 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
-def chop(lengths: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def chop(lengths: np.ndarray, longest: np.ndarray | int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut runs into pieces of at most ``longest``: each piece's run, its start within that run, and its length."""
     n_pieces = -(-lengths // longest)
-    run, start = owners(n_pieces), ranges(np.zeros_like(n_pieces), n_pieces) * longest
+    run = owners(n_pieces)
+    longest = np.broadcast_to(longest, len(lengths))[run]
+    start = ranges(np.zeros_like(n_pieces), n_pieces) * longest
     return run, start, np.minimum(lengths[run] - start, longest)

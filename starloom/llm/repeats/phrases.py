@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starloom.functions.matrices import to_packed
 from starloom.llm.arrays import ranges
 from starloom.llm.repeats.removal import remove_repeats
-from starloom.llm.repeats.routing import Routing, not_earliest
+from starloom.llm.repeats.routing import Routing, Runs, not_earliest
 from starloom.llm.repeats.symbols import WordSymbols
 from starloom.llm.words import split_words
 
@@ -35,7 +35,7 @@ class PhraseDedup:
 
     min_words: int = 20
     collection_bytes: int = 2**18
-    crowd: int = 256
+    crowd: int = 2**14
 
 
 def remove_repeated_phrases(docs: DataFrame, settings: PhraseDedup = PhraseDedup()) -> DataFrame:
@@ -55,7 +55,7 @@ def remove_repeated_phrases(docs: DataFrame, settings: PhraseDedup = PhraseDedup
     )
 
 
-def find_repeats(texts: pa.Array, order: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def find_repeats(texts: pa.Array, order: np.ndarray, window: int) -> Runs:
     """All occurrences in ``texts`` of each recurring passage but the earliest, as runs of windows."""
     words = split_words(texts)
     numbers = words.values.dictionary_encode().indices.to_numpy()

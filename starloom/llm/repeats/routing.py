@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import changes, chop, offsets_of, owners, ranges, slices, whole_groups
+from starloom.llm.arrays import changes, chop, offsets_of, owners, portions, ranges, slices, whole_groups
 from starloom.llm.repeats.symbols import Symbols
 from starloom.llm.steps import deal, in_steps
 from starloom.llm.words import sequence_hashes, sliding_minima
@@ -39,14 +38,17 @@ OFFSET_BITS = 32
 _TASK_BYTES = 16 * 2**20
 _HASHED_BYTES = 2**17
 
+# Runs of consecutive windows: the row of their text, the first window within it, and how many there are.
+Runs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 # Takes the texts of some whole shards and, for each, a number that orders its first window among all windows.
-# Returns runs of windows that also start earlier: the text's row, the first window within it, and how many follow.
-Finder = Callable[[pa.Array, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+# Returns the windows that also start earlier.
+Finder = Callable[[pa.Array, np.ndarray], Runs]
 
 
 @dataclass(frozen=True)
 class Routing:
-    """``crowd`` is the most occurrences of an anchor that share a shard, and ``region`` the most windows in a stretch.
+    """``crowd`` is the most symbols that one anchor brings to a shard, and ``region`` the most windows in a stretch.
 
     A finder gets shards in collections of about ``collection_bytes``. None of these three changes the result.
     """
@@ -108,23 +110,24 @@ def _stretches(texts: DataFrame, routing: Routing, anchor: int) -> Measured:
     )
     marked = texts.join(for_shuffle_join(replace(marks, frame=by_text)), ["doc_id", "position"])
     schema = "doc_id long, position long, windows long, shard long, crowded boolean, content binary"
-    return stage(marked.mapInArrow(partial(_cut_stretches, routing=routing), schema), n_crowded=F.count_if("crowded"))
+    cut = partial(_cut_stretches, routing=routing, anchor=anchor)
+    return stage(marked.mapInArrow(cut, schema), n_crowded=F.count_if("crowded"))
 
 
 def _shared_runs(texts: DataFrame, routing: Routing, anchor: int) -> DataFrame:
-    schema = "doc_id long, position long, first long, windows long, anchor long, occurrences long"
+    schema = "doc_id long, position long, first long, windows long, anchor long, recurs boolean"
     runs = stage(texts.mapInArrow(partial(_anchor_runs, routing=routing, anchor=anchor), schema)).frame
     # Regions sort by text first, so that all anchors of a copied passage choose a region of the same text.
     region = F.expr(f"shiftleft(xxhash64(doc_id, position), 24) ^ (first div {routing.region})")
-    crowded = F.col("occurrences") > routing.crowd
+    is_shared = (F.count("*") > 1) | F.max("recurs")
+    crowded = F.sum(F.col("windows") + routing.window - 1) > routing.crowd
     shared = stage(
         runs.groupBy("anchor")
-        .agg(F.sum("occurrences").alias("occurrences"), F.min(region).alias("region"))
-        .where("occurrences > 1")
-        .select("anchor", F.when(crowded, F.col("anchor")).otherwise(F.col("region")), crowded)
-        .toDF("anchor", "shard", "crowded")
+        .agg(is_shared.alias("shared"), crowded.alias("crowded"), F.min(region).alias("region"))
+        .where("shared")
+        .selectExpr("anchor", "if(crowded, anchor, region) AS shard", "crowded")
     )
-    return runs.join(for_shuffle_join(shared), "anchor").drop("anchor", "occurrences")
+    return runs.join(for_shuffle_join(shared), "anchor").drop("anchor", "recurs")
 
 
 def _anchor_runs(batches: Iterator[pa.RecordBatch], routing: Routing, anchor: int) -> Iterator[pa.RecordBatch]:
@@ -149,31 +152,35 @@ def _anchor_runs(batches: Iterator[pa.RecordBatch], routing: Routing, anchor: in
             "first": first,
             "windows": np.diff(borders),
             "anchor": anchors[borders[:-1]].view(np.int64),
-            "occurrences": 1 + np.diff(np.searchsorted(relays, borders)),
+            "recurs": np.diff(np.searchsorted(relays, borders)) > 0,
         }
         yield pa.record_batch(runs).filter(first < n_windows[rows])
 
 
-def _cut_stretches(batches: Iterator[pa.RecordBatch], routing: Routing) -> Iterator[pa.RecordBatch]:
+def _cut_stretches(batches: Iterator[pa.RecordBatch], routing: Routing, anchor: int) -> Iterator[pa.RecordBatch]:
+    """Crowded stretches are cut short, so that periodic text gives many identical ones, which collapse."""
     for batch in slices(batches, "content"):
         symbols = routing.symbols(batch["content"])
         rows = owners(pc.list_value_length(batch["runs"]).to_numpy())
         first, windows, shard, crowded = (field.to_numpy(False) for field in batch["runs"].flatten().flatten())
         unmarked_before = first - offsets_of(windows)[:-1]
         heads = np.flatnonzero(changes(rows, shard, crowded, unmarked_before))
-        joined, skipped, windows = chop(np.add.reduceat(windows, heads), routing.region)
+        longest = np.where(crowded[heads], routing.window - anchor + 1, routing.region)
+        joined, skipped, windows = chop(np.add.reduceat(windows, heads), longest)
         heads, lengths = heads[joined], windows + routing.window - 1
         rows, first = rows[heads], first[heads] + skipped
-        yield pa.record_batch(
+        stretches = pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(rows),
                 "position": batch["position"].to_numpy()[rows] + first,
                 "windows": windows,
                 "shard": shard[heads],
                 "crowded": crowded[heads],
-                "content": symbols.spell(ranges(symbols.offsets[rows] + first, lengths), offsets_of(lengths)),
             }
         )
+        for some in portions(lengths):
+            positions = ranges(symbols.offsets[rows[some]] + first[some], lengths[some])
+            yield stretches[some].append_column("content", symbols.spell(positions, offsets_of(lengths[some])))
 
 
 def _find_in_shards(
@@ -185,9 +192,10 @@ def _find_in_shards(
         text_no[by_place] = np.cumsum(changes(doc_ids[by_place], positions[by_place] >> OFFSET_BITS))
         order = (text_no << OFFSET_BITS) + positions % 2**OFFSET_BITS
 
-        shard_starts = np.flatnonzero(changes(batch["shard"].to_numpy()))
-        bytes_before = offsets_of(pc.binary_length(batch["content"]).to_numpy())[shard_starts]
-        for start, end in pairwise([*shard_starts[changes(bytes_before // collection_bytes)], len(batch)]):
+        borders = np.append(np.flatnonzero(changes(batch["shard"].to_numpy())), len(batch))
+        shard_bytes = np.add.reduceat(pc.binary_length(batch["content"]).to_numpy(), borders[:-1])
+        for shards in portions(shard_bytes, collection_bytes):
+            start, end = borders[shards.start], borders[shards.stop]
             rows, first, windows = finder(batch["content"][start:end], order[start:end])
             rows = rows + start
             yield pa.record_batch({"doc_id": doc_ids[rows], "position": positions[rows] + first, "windows": windows})

@@ -36,7 +36,7 @@ class SuffixDedup:
     min_bytes: int = 100
     collection_bytes: int = 2**17
     buffer_bytes: int = 2**18
-    crowd: int = 256
+    crowd: int = 2**15
 
 
 def remove_repeated_bytes(docs: DataFrame, settings: SuffixDedup = SuffixDedup()) -> DataFrame:

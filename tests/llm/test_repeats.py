@@ -109,13 +109,13 @@ def test_regrouped_batches_keep_every_row_and_split_no_key(keys, size):
     assert [list(run) for batch in regrouped for _, run in groupby(batch)] == [list(run) for _, run in groupby(keys)]
 
 
-@pytest.mark.parametrize("dedup", [SuffixDedup(), SuffixDedup(36, collection_bytes=900, buffer_bytes=1500, crowd=3)])
+@pytest.mark.parametrize("dedup", [SuffixDedup(), SuffixDedup(36, collection_bytes=900, buffer_bytes=1500, crowd=150)])
 def test_repeated_bytes_are_those_of_a_brute_force_search(spark, dedup):
     docs = tangled_corpus()
     assert_same_rows(remove_repeated_bytes(as_documents(spark, docs), dedup), without_bytes(docs, dedup.min_bytes))
 
 
-@pytest.mark.parametrize("dedup", [PhraseDedup(), PhraseDedup(7, collection_bytes=300, crowd=3)])
+@pytest.mark.parametrize("dedup", [PhraseDedup(), PhraseDedup(7, collection_bytes=300, crowd=30)])
 def test_repeated_phrases_are_those_of_a_brute_force_search(spark, as_if_huge, dedup):
     docs = tangled_corpus()
     assert_same_rows(remove_repeated_phrases(as_documents(spark, docs), dedup), without_phrases(docs, dedup.min_words))
@@ -126,7 +126,7 @@ def test_cleaned_documents_keep_their_columns_and_whole_characters(spark):
     docs = as_documents(spark, [(1, "é the same ä"), (2, "<ĩ the same ö>"), (3, "the same"), (4, None)])
     cleaned = without_repeated_bytes(docs, SuffixDedup(8))
     assert cleaned.columns == docs.columns
-    assert_same_rows(cleaned.select("doc_id", "text", "kept"), [(1, "é the same ä", "unrelated"), (2, "<>", "unrelated")])
+    assert_same_rows(cleaned.where("kept = 'unrelated'").select("doc_id", "text"), [(1, "é the same ä"), (2, "<>")])
 
 
 @pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_phrases])

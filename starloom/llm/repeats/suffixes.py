@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import changes, chop, flat_bytes, offsets_of, owners, ranges
 from starloom.llm.repeats.bwt import Tape, sort_suffixes
 from starloom.llm.repeats.removal import remove_repeats
-from starloom.llm.repeats.routing import Finder, Routing, not_earliest
+from starloom.llm.repeats.routing import Finder, Routing, Runs, not_earliest
 from starloom.llm.repeats.symbols import ByteSymbols
+from starloom.llm.words import sequence_hashes
 from starloom.sources.files import qualified
 from starloom.workspace import new_folder
 
@@ -34,7 +35,7 @@ class SuffixDedup:
     """
 
     min_bytes: int = 100
-    collection_bytes: int = 2**17
+    collection_bytes: int = 2**18
     buffer_bytes: int = 2**18
     crowd: int = 2**15
 
@@ -74,13 +75,14 @@ def _remove(docs: DataFrame, settings: SuffixDedup, whole_characters: bool) -> D
     return remove_repeats(docs, routing, new_finder, whole_characters)
 
 
-def find_repeats(
-    texts: pa.Array, order: np.ndarray, window: int, new_tape: Callable[[], Tape]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def find_repeats(texts: pa.Array, order: np.ndarray, window: int, new_tape: Callable[[], Tape]) -> Runs:
     """The runs of windows in ``texts`` that also start earlier. Identical strings share their rows in the sort."""
     symbols = ByteSymbols(texts)
-    text, first, windows = chop(np.diff(symbols.offsets) - window + 1, window)
-    lengths = windows + window - 1
+    text, first, windows = _trimmed(symbols, window)
+    if not len(text):
+        return text, first, windows
+    run, skipped, windows = chop(windows, window)
+    text, first, lengths = text[run], first[run] + skipped, windows + window - 1
     strings = symbols.spell(ranges(symbols.offsets[text] + first, lengths), offsets_of(lengths)).dictionary_encode()
     data, offsets = flat_bytes(strings.dictionary)
     suffixes = sort_suffixes(data, offsets, window, new_tape)
@@ -88,6 +90,18 @@ def find_repeats(
     rows = suffixes.rows[ranges(offsets[strings.indices.to_numpy()], windows)]
     text, first = text[owners(windows)], ranges(first, windows)
     later = not_earliest(np.cumsum(suffixes.lcp < window)[rows], order[text] + first)
-    heads = np.flatnonzero(changes(text, later))
-    run_lengths, repeated = np.diff(np.append(heads, len(later))), later[heads]
-    return text[heads[repeated]], first[heads[repeated]], run_lengths[repeated]
+    return _as_runs(text[later], first[later])
+
+
+def _trimmed(symbols: ByteSymbols, window: int) -> Runs:
+    """Leave out the windows whose hash no other has. They are the frayed ends that keep copies from being identical."""
+    windows = np.diff(symbols.offsets) - window + 1
+    text, starts = owners(windows), ranges(symbols.offsets[:-1], windows)
+    kinds = pa.array(sequence_hashes(symbols.codes(), window)[starts]).dictionary_encode().indices.to_numpy()
+    shared = np.bincount(kinds)[kinds] > 1
+    return _as_runs(text[shared], (starts - symbols.offsets[text])[shared])
+
+
+def _as_runs(text: np.ndarray, first: np.ndarray) -> Runs:
+    heads = np.flatnonzero(changes(text, first - np.arange(len(first))))
+    return text[heads], first[heads], np.diff(np.append(heads, len(first)))

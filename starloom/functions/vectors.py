@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.randomness import uniform
@@ -44,6 +44,12 @@ def vector_literal(values: Iterable[float]) -> Column:
     return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
 
 
+def mean_vector(table: DataFrame, column: str, width: int) -> list[float]:
+    """The average of a column of vectors, which is zero for an empty table."""
+    means = dict(table.select(F.posexplode(column)).groupBy("pos").agg(F.avg("col")).collect())
+    return [means.get(position, 0.0) for position in range(width)]
+
+
 def is_finite_vector(vector: str | Column, width: int) -> Column:
     """Whether there are exactly ``width`` elements and none is null, NaN or infinite. Never null."""
     finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))

@@ -18,6 +18,7 @@ _SAMPLED_ROWS_OF_HOT_KEY = 50
 _MAX_SALTED_KEYS = 1000
 _MIN_SALTS = 8
 _MAX_SALTS_PER_PARTITION = 8
+_MAX_LISTED_KEYS = 200
 
 
 def can_broadcast(table: Measured) -> bool:
@@ -45,6 +46,17 @@ def attach(rows: DataFrame, lookups: Mapping[str, Measured], how: str = "inner")
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
 
 
+def rows_of_keys(table: DataFrame, key: str, keys: Measured) -> DataFrame:
+    """The rows of a large stored table whose ``key`` is among the distinct ``keys``, without shuffling that table.
+
+    A handful of keys become a filter, with which Parquet skips most of a table that is sorted by them. More are
+    broadcast. Only keys that are too many even for that are joined through a shuffle.
+    """
+    if keys.rows <= _MAX_LISTED_KEYS:
+        return table.where(F.col(key).isin([row[key] for row in keys.frame.collect()]))
+    return attach(table, {key: keys.select(key)}, "left_semi")
+
+
 def for_shuffle_join(lookup: Measured) -> DataFrame:
     """A hash join spares sorting the rows. It is asked for only if one partition of the lookup is small."""
     spark = lookup.frame.sparkSession

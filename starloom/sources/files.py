@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,11 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
 
+def total_bytes(spark: SparkSession, files: Iterable[str]) -> int:
+    located = (_locate(spark, unquote(file)) for file in files)
+    return sum(system.getFileStatus(path).getLen() for system, path in located)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` in full, with the scheme of the storage that Spark takes it to be on."""
     system, path = _locate(spark, location)

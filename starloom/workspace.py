@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from starloom.sources.files import NewFolder
+from starloom.sources.files import NewFolder, total_bytes
 
 _ROW_OVERHEAD_BYTES = 32
+_SPREAD_BYTES_PER_CORE = 8 * 2**20
 _SCRATCH_ROOT = "starloom.scratchRoot"
 _root_lock = threading.Lock()
 
@@ -57,14 +58,24 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return NewFolder(spark, _scratch_root(spark), purpose).path
+    return scratch_folder(spark, purpose).path
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
+    """Like :func:`new_folder`, for a caller that removes the folder itself once it is done with it."""
+    return NewFolder(spark, _scratch_root(spark), purpose)
+
+
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """Like :func:`new_folder`, for a table that must outlive the :func:`temporary_tables` block that makes it."""
+    return NewFolder(spark, f"{shared_root(spark)}/starloom", purpose).path
 
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Within the block, :func:`new_folder` uses a folder of its own, which is removed when the block ends."""
     context = spark.sparkContext
-    outer, folder = context.getLocalProperty(_SCRATCH_ROOT), NewFolder(spark, _scratch_root(spark), "job")
+    outer, folder = context.getLocalProperty(_SCRATCH_ROOT), scratch_folder(spark, "job")
     context.setLocalProperty(_SCRATCH_ROOT, folder.path)
     try:
         yield
@@ -98,9 +109,11 @@ def measure(frame: DataFrame, **totals: Column) -> Measured:
 
 
 def spread(table: DataFrame, *keys: str) -> DataFrame:
-    """Share out a table that is stored in fewer files than there are cores, ahead of costly work on every row."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, *keys) if len(table.inputFiles()) < cores else table
+    """Share out a table whose files are too few and small to occupy all cores, ahead of costly work on every row."""
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_small = len(files) < cores and total_bytes(spark, files) < cores * _SPREAD_BYTES_PER_CORE
+    return table.repartition(cores, *keys) if is_small else table
 
 
 def _scratch_root(spark: SparkSession) -> str:

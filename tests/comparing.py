@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.schemas import TABLES
 
@@ -50,6 +50,20 @@ def physical_plan(result: DataFrame) -> str:
     return output.getvalue()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of all SQL executions within the block, including those that end in a checkpoint or a staged table."""
+
+    def executions() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        found = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return [found.apply(at) for at in range(found.size())]
+
+    plans, earlier = [], {execution.executionId() for execution in executions()}
+    yield plans
+    plans += [found.physicalPlanDescription() for found in executions() if found.executionId() not in earlier]
+
+
 def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
     return table.toArrow() if isinstance(table, DataFrame) else table
 

@@ -10,7 +10,6 @@ import itertools
 from datetime import date
 
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from starloom.functions.tsv import split_fields, typed_field
@@ -102,11 +101,15 @@ def test_a_long_file_reads_the_same_whole_stored_in_pieces_or_cut_while_reading(
         assert tasks.distinct().count() > 1
 
 
-def test_a_file_that_spark_reads_in_blocks_is_refused(spark, tmp_path):
-    (tmp_path / "unzipped.tsv").write_text("US\t1\n" * 1000)
+def test_an_unzipped_file_of_several_blocks_keeps_its_order_and_line_numbers(spark, tmp_path, either_size):
+    lines = ["header", *(f"US\t{number}" for number in range(1000))]
+    (tmp_path / "a.tsv").write_text("\n".join(lines))
+    (tmp_path / "b.tsv.gz").write_bytes(gzip.compress(b"header\nUS\t1000\n"))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        with pytest.raises(PythonException, match="several blocks"):
-            read_lines(spark, str(tmp_path)).collect()
+        numbered = read_lines(spark, str(tmp_path)).select("line_no", "line_text")
+        assert_same_rows(numbered, [*enumerate(lines, 1), (1, "header"), (2, "US\t1000")])
+        reviews = read_reviews(spark, str(tmp_path)).select("row_id", "customer_id")
+        assert_same_rows(reviews, [(number, number) for number in range(1001)])
 
 
 def test_a_rerun_replaces_the_table(spark, tmp_path):

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starloom.operators.numbering import top_rows
-from starloom.operators.profiling import TOP_LIST_LENGTH, review_counts, review_counts_by_side
-from starloom.schemas import ITEM
-from starloom.session import small_table
+from starloom.operators.profiling import TOP_LIST_LENGTH, review_counts_by_side
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 
-# A frequent-items sketch with m counters is off by at most 3.5 / m of all rows.
-_COUNTERS_PER_ERROR = 3.5
-
 _MERGE_LANES = 512
 
 
@@ -52,21 +51,26 @@ def approx_review_count_quantiles(
 def approx_top_products(reviews: DataFrame, n: int = TOP_LIST_LENGTH, error: float = 1 / 5000) -> DataFrame:
     """The ``n`` most reviewed products, with counts that are off by at most ``error`` times the number of reviews.
 
-    The sketch names only products that stand out from its own error. Where the counts are too flat for ``n`` of
-    them to do so, the products are counted exactly.
+    Each partition keeps a Misra-Gries summary, and the summaries are added up. A counter that has fallen to zero
+    keeps its product until the place is needed, so even a flat distribution gives ``n`` products.
     """
-    counters = max(n, int(_COUNTERS_PER_ERROR / error))
-    lanes = _in_lanes(reviews.where("product_id IS NOT NULL"))
-    sketches = lanes.agg(F.expr(f"approx_top_k_accumulate(product_id, {counters}) AS sketch"))
-    merged = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
-    leaders = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {n}))").collect()
-    if len(leaders) == n:
-        counts = small_table(reviews.sparkSession, leaders, "product_id string, estimated_count bigint")
-    else:
-        counts = review_counts(reviews, ITEM).withColumnRenamed("review_count", "estimated_count")
+    ids = reviews.where("product_id IS NOT NULL").selectExpr("product_id", "1L AS count")
+    summaries = ids.mapInArrow(partial(_misra_gries, counters=max(n, math.ceil(1 / error))), ids.schema)
+    counts = summaries.groupBy("product_id").agg(F.greatest(F.sum("count"), F.lit(1)).alias("estimated_count"))
     return top_rows(counts, [F.desc("estimated_count"), "product_id"], n)
 
 
+def _misra_gries(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
+    """Merge in one batch at a time, and take the largest count that does not fit off all that do."""
+    summary: list[pa.RecordBatch] = []
+    for batch in batches:
+        totals = pa.Table.from_batches([*summary, batch]).group_by("product_id").aggregate([("count", "sum")])
+        totals = totals.sort_by([("count_sum", "descending"), ("product_id", "ascending")])
+        counts = pc.subtract(totals["count_sum"], totals["count_sum"][counters] if len(totals) > counters else 0)
+        summary = pa.table([totals["product_id"], counts], schema=batch.schema)[:counters].to_batches()
+    yield from summary
+
+
 def _in_lanes(rows: DataFrame) -> GroupedData:
     """Sketches are first merged within lanes of partitions, so that no task has to merge those of a whole table."""
     return rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES).groupBy("lane")

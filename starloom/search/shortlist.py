@@ -18,10 +18,10 @@ def likely_matches(
     Few products are ever near the top for anyone. A random panel of the queries is searched exactly, and all queries
     then choose among the products that the panel ranked highly. A panel row whose product no other member listed
     would have been missed without that member, so the share of such rows estimates the miss rate for the rest. The
-    panel grows until that share is low enough; if it never is, the search is exact.
+    panel grows until that share is low enough, at most until it holds all queries.
     """
-    while 2 * panel <= queries.rows:
-        members = queries.frame.where(uniform(seed, "panel", "query_id") < panel / queries.rows)
+    while True:
+        members = queries.frame.where(uniform(seed, "panel", "query_id") * queries.rows < panel)
         votes = (
             top_matches(members, catalog, width, 2 * k)
             .groupBy("product_id")
@@ -31,7 +31,6 @@ def likely_matches(
             catalog.frame.join(votes, "product_id"),
             miss_rate=F.expr("try_divide(sum(if(n_lists = 1, n_top, 0)), sum(n_top))"),
         )
-        if shortlist.rows and shortlist.totals["miss_rate"] <= miss_rate:
+        if panel >= queries.rows or (shortlist.rows and shortlist.totals["miss_rate"] <= miss_rate):
             return top_matches(queries.frame, shortlist.select("product_id", "vector"), width, k)
         panel *= 4
-    return top_matches(queries.frame, catalog, width, k)

@@ -9,6 +9,7 @@ import pytest
 
 from starloom.operators import sketches
 from starloom.queries import exploring
+from tests.comparing import recorded_plans
 
 
 @pytest.fixture(params=["awkward", "large_shop"])
@@ -64,3 +65,10 @@ def test_top_products_among_more_products_than_the_sketch_has_counters(spark, n_
     reviews = spark.range(300_000).selectExpr(product)
     counts = Counter(reviews.toArrow()["product_id"].to_pylist())
     assert_top_list(sketches.approx_top_products(reviews).collect(), counts)
+
+
+def test_a_flat_tail_is_listed_in_the_same_single_pass(spark):
+    with recorded_plans(spark) as plans:
+        listed = sketches.approx_top_products(spark.range(300_000).selectExpr("string(id) AS product_id")).collect()
+    assert len(plans) == 1
+    assert_top_list(listed, Counter(map(str, range(300_000))))

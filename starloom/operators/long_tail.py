@@ -47,28 +47,34 @@ def filter_long_tail(reviews: DataFrame, thresholds: Thresholds) -> DataFrame:
 def dense_core(reviews: DataFrame, thresholds: Thresholds) -> DataFrame:
     """The largest set of reviews within which every customer and product meets its threshold, with those counts.
 
-    Ids that fall short are peeled off until none is left. The rating matrix is stored once and never rewritten:
-    each pass only subtracts the cells of the ids that just fell from the counts of the other side.
+    Ids that fall short are peeled off until none is left. Each pass subtracts the cells of the ids that just fell
+    from the counts of the other side. Whenever half of the stored matrix is gone, the rest is stored anew, so late
+    passes scan little more than what survives.
     """
     spark = reviews.sparkSession
-    cells = stage(matrix_cells(reviews)).frame
+    cells = stage(matrix_cells(reviews), n_reviews=F.sum("n_reviews"))
 
     def store(side: Side, counts: DataFrame) -> Measured:
-        return checkpoint(counts, n_short=F.count_if(F.col("review_count") < thresholds.of(side)))
+        is_short = F.col("review_count") < thresholds.of(side)
+        return checkpoint(counts, n_short=F.count_if(is_short), n_reviews=F.sum("review_count"))
 
     def peel(side: Side) -> Measured:
         other = ITEM if side == USER else USER
         if not counts[side].totals["n_short"] and not counts[other].totals["n_short"]:
             return counts[side]
         short = counts[other].where(F.col("review_count") < thresholds.of(other), counts[other].totals["n_short"])
-        lost = attach(cells, {other.id: short}, "left_semi").groupBy(side.id).agg(F.sum("n_reviews").alias("lost"))
+        fallen = attach(cells.frame, {other.id: short}, "left_semi")
+        lost = fallen.groupBy(side.id).agg(F.sum("n_reviews").alias("lost"))
         staying = counts[side].frame.where(F.col("review_count") >= thresholds.of(side)).join(lost, side.id, "left")
         return store(side, staying.selectExpr(side.id, "review_count - coalesce(lost, 0) AS review_count"))
 
     counts = for_both_sides(
-        spark, lambda side: store(side, cells.groupBy(side.id).agg(F.sum("n_reviews").alias("review_count")))
+        spark, lambda side: store(side, cells.frame.groupBy(side.id).agg(F.sum("n_reviews").alias("review_count")))
     )
     while any(counts[side].totals["n_short"] for side in SIDES):
+        if 2 * (counts[USER].totals["n_reviews"] or 0) < (cells.totals["n_reviews"] or 0):
+            surviving = attach(cells.frame, {side.id: counts[side] for side in SIDES}, "left_semi")
+            cells = stage(surviving, n_reviews=F.sum("n_reviews"))
         counts = for_both_sides(spark, peel)
     return _with_counts(reviews, counts)
 

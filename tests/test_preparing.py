@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from starloom.operators import long_tail
 from starloom.operators.dictionaries import extend_dictionary
 from starloom.operators.histories import last_titles
 from starloom.operators.long_tail import Thresholds, dense_core, filter_long_tail
@@ -19,6 +20,7 @@ from starloom.queries.loading import stage_files
 from starloom.queries.shared_sql import PARSED_LINES, kept_sql
 from starloom.schemas import ITEM, TABLES, USER
 from starloom.session import small_table
+from starloom.workspace import stage
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 TITLED = "row_id bigint, customer_id bigint, product_id string, product_title string"
@@ -43,12 +45,20 @@ def test_the_filter_runs_once_and_numbering_follows_it(spark):
     assert dense_core(reviews, Thresholds(2, 2)).isEmpty()
 
 
-def test_a_chain_unravels_up_to_the_dense_core(spark):
+def test_a_chain_unravels_up_to_the_dense_core_over_a_shrinking_matrix(spark, monkeypatch):
+    matrices = []
+
+    def recording_stage(cells, **totals):
+        matrices.append(stage(cells, **totals))
+        return matrices[-1]
+
+    monkeypatch.setattr(long_tail, "stage", recording_stage)
     core = [(customer, product) for customer in (100, 101) for product in ("X", "Y")]
     chain = [(link, f"P{link + step}") for link in range(6) for step in (0, 1)] + [(100, "P6")]
     reviews = small_table(spark, [(number, *pair, None) for number, pair in enumerate(core + chain)], TITLED)
     remaining = dense_core(reviews, Thresholds(2, 2)).drop("row_id", "product_title")
     assert_same_rows(remaining, [(*pair, 2, 2) for pair in core])
+    assert matrices[-1].rows < matrices[0].rows / 2
 
 
 def test_an_empty_dictionary_is_extended_from_zero(spark):

@@ -12,33 +12,40 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.functions.vectors import is_finite_vector
 from starloom.model.towers import DenseLayer, RatingModel
-from starloom.schemas import SIDES, TABLES, USER, Side
+from starloom.schemas import MODEL_TABLES, SIDES, TABLES, USER, Side
 from starloom.session import side_by_side, small_table
 from starloom.sources.dictionary_files import read_dictionary, write_dictionary
 from starloom.sources.files import is_complete, mark_complete, read_text, write_text
-from starloom.sources.tables import read_saved_dictionaries, read_table
+from starloom.sources.tables import read_table
 from starloom.sources.versions import Versions
+from starloom.workspace import write_table
 
 
 @dataclass(frozen=True)
 class ModelMetadata:
-    """The row counts of both dictionaries, the length of an embedding, and the dropout used in training."""
+    """The rows of both dictionaries, the length of an embedding, the dropout in training, and the embeddings by side.
+
+    An id may lack an embedding, so the last are counted on their own. Folders from before that was done have none.
+    """
 
     max_users: int
     max_items: int
     num_emb: int
     dropout_p: float
+    n_embeddings: dict[str, int] | None = None
 
 
-def model_from_tables(spark: SparkSession, data_dir: str) -> RatingModel:
-    """The model that a data folder holds as five Parquet tables."""
+def model_from_tables(spark: SparkSession, data_dir: str, name: str = "saved") -> RatingModel:
+    """The 'saved' or the 'later' model, each of which a data folder holds as five Parquet tables."""
+    parts = {part: read_table(spark, data_dir, table) for part, table in MODEL_TABLES[name].items()}
     return RatingModel(
-        dictionaries=read_saved_dictionaries(spark, data_dir),
-        embeddings={side: read_table(spark, data_dir, f"{side.name}_embeddings") for side in SIDES},
-        layers=_read_layers(read_table(spark, data_dir, "dense_layers")),
+        dictionaries={side: parts[f"{side.noun}s"] for side in SIDES},
+        embeddings={side: parts[f"{side.name}_embeddings"] for side in SIDES},
+        layers=_read_layers(parts["dense_layers"]),
     )
 
 
@@ -46,13 +53,14 @@ def save_model(model: RatingModel, folder: str) -> None:
     """Write the model to a folder that holds none yet."""
     spark = model.spark
     layers = [(side.name, list(model.layers[side].weight), model.layers[side].bias) for side in SIDES]
-    max_users, max_items, *_ = side_by_side(
+    max_users, max_items, *written, _ = side_by_side(
         spark,
         *(partial(write_dictionary, model.dictionaries[side], side, f"{folder}/{side.noun}_index") for side in SIDES),
-        *(partial(model.embeddings[side].write.parquet, f"{folder}/{side.name}_embeddings") for side in SIDES),
+        *(partial(write_table, model.embeddings[side], f"{folder}/{side.name}_embeddings") for side in SIDES),
         partial(small_table(spark, layers, TABLES["dense_layers"]).coalesce(1).write.parquet, f"{folder}/dense_layers"),
     )
-    metadata = ModelMetadata(max_users, max_items, model.width, model.dropout_p)
+    n_embeddings = {side.name: table.rows for side, table in zip(SIDES, written)}
+    metadata = ModelMetadata(max_users, max_items, model.width, model.dropout_p, n_embeddings)
     write_text(spark, f"{folder}/metadata.json", json.dumps(asdict(metadata)))
     mark_complete(spark, folder)
 
@@ -104,5 +112,8 @@ def _check_dictionary(dictionary: DataFrame, side: Side, metadata: ModelMetadata
 
 
 def _check_embeddings(embeddings: DataFrame, side: Side, metadata: ModelMetadata) -> None:
-    if misshapen := embeddings.where(~is_finite_vector("vec", metadata.num_emb)).count():
+    found, misshapen = embeddings.agg(F.count("*"), F.count_if(~is_finite_vector("vec", metadata.num_emb))).first()
+    if misshapen:
         raise ValueError(f"{misshapen} {side.name} embeddings are not {metadata.num_emb} finite numbers.")
+    if metadata.n_embeddings and found != (expected := metadata.n_embeddings[side.name]):
+        raise ValueError(f"There are {found} {side.name} embeddings, but the metadata says {expected}.")

@@ -17,10 +17,10 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from starloom.functions.matrices import from_lists, to_lists
 from starloom.functions.vectors import dropout, unrolled_dot
-from starloom.operators.joins import attach
+from starloom.operators.joins import attach, can_broadcast, rows_of_keys
 from starloom.schemas import SIDES, USER, Side
 from starloom.session import for_both_sides
-from starloom.workspace import Measured, checkpoint
+from starloom.workspace import Measured, checkpoint, lasting_folder, write_table
 
 DEFAULT_DROPOUT = 0.5
 
@@ -62,6 +62,7 @@ class RatingModel:
     layers: Mapping[Side, DenseLayer]
     dropout_p: float = DEFAULT_DROPOUT
     _stored_towers: dict[Side, Measured] = field(default_factory=dict, init=False, repr=False)
+    _sorted_towers: dict[Side, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -96,9 +97,14 @@ class RatingModel:
 
     def score(self, pairs: DataFrame, keep_unknown: bool = True) -> DataFrame:
         """Add each pair's ``prediction``. It is never clipped, and it is null if either id is unknown."""
-        paired = self._with_towers(pairs, "left" if keep_unknown else "inner")
+        paired = self._with_towers(pairs, self.prepare_scoring(), "left" if keep_unknown else "inner")
         return paired.select(*pairs.columns, self._dot("tower").alias("prediction"))
 
+    def score_few(self, pairs: DataFrame) -> DataFrame:
+        """:meth:`score` for far fewer pairs than the model has ids, as in a stream's batch. Only their towers move."""
+        towers = for_both_sides(self.spark, lambda side: self._towers_for(pairs, side))
+        return self._with_towers(pairs, towers, "left").select(*pairs.columns, self._dot("tower").alias("prediction"))
+
     def score_with_dropout(self, pairs: DataFrame, key: str, seed: int = 0) -> DataFrame:
         """The forward pass as training sees it, for the known pairs. Each value of ``key`` gets its own draws.
 
@@ -109,7 +115,7 @@ class RatingModel:
             for name in (side.name for side in SIDES)
         )
         return (
-            self._with_towers(pairs, "inner")
+            self._with_towers(pairs, self.prepare_scoring(), "inner")
             .select(*pairs.columns, self._dot("tower").alias("clean_score"), *dropped)
             .withColumn("dropped_score", self._dot("dropped"))
         )
@@ -129,7 +135,15 @@ class RatingModel:
     def _dot(self, vectors: str) -> Column:
         return unrolled_dot(f"user_{vectors}", f"item_{vectors}", self.width)
 
-    def _with_towers(self, pairs: DataFrame, how: str) -> DataFrame:
-        towers = self.prepare_scoring()
+    def _towers_for(self, pairs: DataFrame, side: Side) -> Measured:
+        if can_broadcast(towers := self.stored_towers(side)):
+            return towers
+        if side not in self._sorted_towers:
+            folder = lasting_folder(self.spark, "towers")
+            self._sorted_towers[side] = write_table(towers.frame.orderBy(side.id), folder).frame
+        ids = checkpoint(pairs.select(side.id).dropna().distinct())
+        return checkpoint(rows_of_keys(self._sorted_towers[side], side.id, ids))
+
+    def _with_towers(self, pairs: DataFrame, towers: Mapping[Side, Measured], how: str) -> DataFrame:
         lookups = {side.id: towers[side].select(side.id, F.col("tower").alias(f"{side.name}_tower")) for side in SIDES}
         return attach(pairs, lookups, how)

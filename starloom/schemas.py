@@ -29,17 +29,27 @@ REVIEW_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in REVIEW_FIELDS.item
 
 RATING_COLUMNS = ("customer_id", "product_id", "star_rating")
 
+MODEL_PARTS = {
+    "customers": "customer_id bigint, user_idx bigint",
+    "products": "product_id string, item_idx bigint",
+    "user_embeddings": "user_idx bigint, vec array<float>",
+    "item_embeddings": "item_idx bigint, vec array<float>",
+    "dense_layers": "side string, weight array<array<float>>, bias array<float>",
+}
+
+# The tables that hold the parts of the live model, and those of a later one that is not live yet.
+MODEL_TABLES = {
+    "saved": {part: f"saved_{part}" if part in ("customers", "products") else part for part in MODEL_PARTS},
+    "later": {part: f"later_{part}" for part in MODEL_PARTS},
+}
+
 TABLES = {
     "reviews": f"row_id bigint, {REVIEW_COLUMNS}",
     "review_lines": "file_name string, line_no bigint, line_text string",
     "review_feed": f"delivery_id bigint, arrived_at timestamp_ntz, {REVIEW_COLUMNS}",
     "scoring_requests": "request_id bigint, sent_at timestamp_ntz, body string",
     "target_customers": "customer_id bigint",
-    "saved_customers": "customer_id bigint, user_idx bigint",
-    "saved_products": "product_id string, item_idx bigint",
-    "user_embeddings": "user_idx bigint, vec array<float>",
-    "item_embeddings": "item_idx bigint, vec array<float>",
-    "dense_layers": "side string, weight array<array<float>>, bias array<float>",
+    **{names[part]: schema for names in MODEL_TABLES.values() for part, schema in MODEL_PARTS.items()},
 }
 
 

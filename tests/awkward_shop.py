@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from starloom.schemas import REVIEW_FIELDS, TABLES
+from starloom.schemas import MODEL_TABLES, REVIEW_FIELDS, TABLES
 
 WIDTH = 64
 
@@ -87,7 +87,8 @@ def tables() -> dict[str, list[dict]]:
         "scoring_requests": requests + dice.choices(requests, k=30),
         "target_customers": [{"customer_id": dice.choice([None, 12345, *CUSTOMERS[:40]])} for _ in range(70)]
         + [{"customer_id": CUSTOMERS[0]}],
-        **_model(),
+        **_model("saved", seed=1, skipped_ids=0),
+        **_model("later", seed=2, skipped_ids=9),
     }
 
 
@@ -151,18 +152,19 @@ def _lines(dice: random.Random) -> list[dict]:
     ]
 
 
-def _model() -> dict[str, list[dict]]:
+def _model(name: str, seed: int, skipped_ids: int) -> dict[str, list[dict]]:
     """Indexes with gaps, ids without embeddings, embeddings without ids, equal vectors and all-zero towers."""
-    numbers = np.random.default_rng(1)
+    numbers = np.random.default_rng(seed)
     rows: dict[str, list[dict]] = {"dense_layers": []}
-    for side, noun, ids in (("user", "customer", CUSTOMERS[:100]), ("item", "product", PRODUCTS[:80])):
+    customers, products = CUSTOMERS[skipped_ids:][:100], PRODUCTS[skipped_ids:][:80]
+    for side, noun, ids in (("user", "customer", customers), ("item", "product", products)):
         indexes = [position + 2 if position < 20 else 3 * position for position in range(len(ids) + 3)]
         vectors = numbers.normal(0, 0.5, (len(indexes), WIDTH))
         vectors[10::3], vectors[[2, 12]] = vectors[1], 0
-        rows[f"saved_{noun}s"] = [{f"{noun}_id": raw, f"{side}_idx": idx} for raw, idx in zip(ids, indexes)]
+        rows[f"{noun}s"] = [{f"{noun}_id": raw, f"{side}_idx": idx} for raw, idx in zip(ids, indexes)]
         rows[f"{side}_embeddings"] = [
             {f"{side}_idx": idx, "vec": vector} for idx, vector in zip(indexes, vectors.tolist()) if idx % 17 != 6
         ]
         weight, bias = numbers.normal(0, 1 / 8, (WIDTH, WIDTH)), -numbers.random(WIDTH) / 100
         rows["dense_layers"].append({"side": side, "weight": weight.tolist(), "bias": bias.tolist()})
-    return rows
+    return {MODEL_TABLES[name][part]: table for part, table in rows.items()}

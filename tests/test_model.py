@@ -70,11 +70,13 @@ def test_a_long_request_is_answered_whole(model):
     assert json.loads(response) == [7, 1, 7.25] * 20_000
 
 
-def test_requests_too_large_for_one_row_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(requests, "MAX_PAIRS_PER_REQUEST", 10)
-    pairs = spark.range(45).selectExpr("id AS customer_id", "string(id) AS product_id")
-    with pytest.raises(ValueError, match="at least 5"):
-        requests.build_requests(pairs, ["customer_id"], n_chunks=4)
+def test_a_request_is_put_together_from_its_pieces_in_order(spark, monkeypatch):
+    monkeypatch.setattr(requests, "_PIECE_PAIRS", 2)
+    products = [*awkward_shop.PRODUCTS[:43], "[x]", "%s"]
+    pairs = small_table(spark, list(enumerate(products)), "customer_id bigint, product_id string")
+    bodies = [json.loads(body) for _, body in sorted(requests.build_requests(pairs, ["customer_id"], 2).collect())]
+    halves = range(23), range(23, 45)
+    assert bodies == [{"customer_id": [*half], "product_id": [products[at] for at in half]} for half in halves]
 
 
 def test_dropout_is_fair_independent_and_repeatable(spark, awkward):
@@ -124,6 +126,7 @@ def test_saving_and_loading_change_nothing(spark, awkward, tmp_path):
     for side in SIDES:
         assert_same_rows(loaded.dictionaries[side], rows_of(original.dictionaries[side]))
     metadata = json.loads((tmp_path / "metadata.json").read_text())
+    assert metadata.pop("n_embeddings") == {side.name: original.embeddings[side].count() for side in SIDES}
     assert metadata == {"max_users": 100, "max_items": 80, "num_emb": 64, "dropout_p": 0.5}
     with pytest.raises(AnalysisException, match="already exists"):
         save_model(original, str(tmp_path))
@@ -144,6 +147,13 @@ def test_a_misshapen_embedding_is_refused_on_loading(spark, model, tmp_path, vec
         load_model(spark, str(tmp_path))
 
 
+def test_a_folder_that_lacks_a_file_of_embeddings_is_refused(spark, model, tmp_path):
+    save_model(model, str(tmp_path))
+    max((tmp_path / "item_embeddings").glob("part-*"), key=lambda file: file.stat().st_size).unlink()
+    with pytest.raises(ValueError, match="item embeddings, but the metadata says 3"):
+        load_model(spark, str(tmp_path))
+
+
 def test_a_dictionary_that_contradicts_the_metadata_is_refused(spark, model, tmp_path):
     save_model(model, str(tmp_path))
     (tmp_path / "product_index" / "stray.csv").write_text("product_id,item_idx\nD,3\n")

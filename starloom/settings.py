@@ -25,13 +25,16 @@ HOT_KEY_ROWS = Setting("spark.starloom.hotKeyRows", 200_000)
 # The vectors of one catalog block, and those of the queries that search it together.
 SEARCH_BLOCK_BYTES = Setting("spark.starloom.searchBlockBytes", 32 * 2**20)
 
-# The parameters that one training shard holds if no id repeats in it.
-SHARD_BYTES = Setting("spark.starloom.shardBytes", 256 * 2**20)
+# With more training shards than this, parameters are sent out and added up in two levels.
+LANE_SHARDS = Setting("spark.starloom.laneShards", 256)
 
 # The lines in one piece of a raw file, and the stored size from which a file is cut into pieces as it is read.
 PIECE_LINES = Setting("spark.starloom.pieceLines", 100_000)
 LARGE_FILE_BYTES = Setting("spark.starloom.largeFileBytes", 64 * 2**20)
 
+# The files that one batch of a stream takes on.
+BATCH_BYTES = Setting("spark.starloom.batchBytes", 64 * 2**30)
+
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
 _TASKS_PER_CORE = 8

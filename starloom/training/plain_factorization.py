@@ -4,17 +4,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.vectors import unrolled_dot
 from starloom.operators.joins import attach
+from starloom.operators.least_squares import ridge_by_id
 from starloom.schemas import ITEM, SIDES, USER, Side
 from starloom.session import for_both_sides, small_table
-from starloom.settings import HOT_KEY_ROWS
 from starloom.workspace import Measured, checkpoint, stage
 
 _MAX_ALS_ID = 2**31 - 1
@@ -41,26 +39,31 @@ def factorize_and_predict(
         return examples.withColumn("prediction", F.lit(0.0))
 
     blocks = math.ceil(max(math.sqrt(train.rows / _ROWS_PER_BLOCK_PAIR), train.rows / _MAX_ROWS_PER_BLOCK))
-    hot_rows = max(train.rows // blocks, HOT_KEY_ROWS.of(spark))
-    stand_ins = for_both_sides(spark, lambda side: _StandIns(train, side, hot_rows))
+    stand_ins = for_both_sides(spark, lambda side: _StandIns(train, side, train.rows // blocks))
     als = ALS(rank=width, maxIter=iterations, regParam=regularization, seed=seed, userCol=USER.idx, itemCol=ITEM.idx)
     fitted = als.setNumBlocks(blocks).fit(stand_ins[ITEM].split(stand_ins[USER].split(train.frame)))
 
     factors = {USER: fitted.userFactors, ITEM: fitted.itemFactors}
-    vectors = for_both_sides(spark, lambda side: checkpoint(stand_ins[side].reunite(factors[side])))
+    vectors = for_both_sides(spark, lambda side: checkpoint(_as_vectors(factors[side], side)))
+    for side, other in ((ITEM, USER), (USER, ITEM)):
+        vectors[side] = stand_ins[side].refit(vectors[side], other, vectors[other], width, regularization)
     paired = attach(examples, {side.idx: vectors[side] for side in SIDES}, "left")
     prediction = F.coalesce(unrolled_dot("user_vector", "item_vector", width), F.lit(train.totals["mean"]))
     return paired.select(*examples.columns, prediction.alias("prediction"))
 
 
+def _as_vectors(factors: DataFrame, side: Side) -> DataFrame:
+    return factors.selectExpr(f"bigint(id) AS {side.idx}", f"CAST(features AS array<double>) AS {side.name}_vector")
+
+
 class _StandIns:
-    """ALS keeps all ratings of an id in one task, so a hot id is dealt out to stand-ins whose vectors are averaged.
+    """ALS keeps all ratings of an id in one task, so a hot id shares its ratings with stand-ins while it runs.
 
     ``limit`` is at least the rows of an average block, so there are at most two stand-ins per block.
     """
 
     def __init__(self, train: Measured, side: Side, limit: int):
-        self.side, self.spark = side, train.frame.sparkSession
+        self.side, self.spark, self.ratings = side, train.frame.sparkSession, train.frame
         self.first = next_free = train.totals[side.idx] + 1
         self.ranges = []
         for idx, count in sorted(train.frame.groupBy(side.idx).count().where(F.col("count") > limit).collect()):
@@ -72,20 +75,20 @@ class _StandIns:
     def split(self, ratings: DataFrame) -> DataFrame:
         if not self.ranges:
             return ratings
-        idx = F.expr(f"coalesce(start + pmod(xxhash64(example_id), size), {self.side.idx})")
+        idx = F.expr(f"coalesce(start + nullif(pmod(xxhash64(example_id), size), 0), {self.side.idx})")
         with_ranges = ratings.join(self._table(), self.side.idx, "left")
         return with_ranges.withColumn(self.side.idx, idx).select(*ratings.columns)
 
-    def reunite(self, factors: DataFrame) -> DataFrame:
-        idx, vector = self.side.idx, f"{self.side.name}_vector"
-        own = factors.where(F.col("id") < self.first).select(
-            F.col("id").cast("bigint").alias(idx), F.col("features").cast("array<double>").alias(vector)
-        )
+    def refit(self, vectors: Measured, other: Side, partners: Measured, width: int, regularization: float) -> Measured:
+        """Give each hot id the vector that ALS gives any other: the least-squares fit of all its ratings."""
         if not self.ranges:
-            return own
-        owners = self._table().selectExpr(idx, "explode(sequence(start, start + size - 1)) AS id")
-        mean = vector_to_array(Summarizer.mean(array_to_vector("features")))
-        return own.unionByName(factors.join(owners, "id").groupBy(idx).agg(mean.alias(vector)))
+            return vectors
+        idx, hot_ids = self.side.idx, self._table()
+        ratings = attach(self.ratings.join(hot_ids, idx, "left_semi"), {other.idx: partners})
+        rows = ratings.select(idx, "example_id", f"{other.name}_vector", "rating")
+        solved = ridge_by_id(rows.toDF("id", "row_key", "features", "target"), width, regularization * F.col("n_rows"))
+        ordinary = vectors.frame.where(F.col(idx) < self.first).join(hot_ids, idx, "left_anti")
+        return checkpoint(ordinary.union(solved.select("id", "solution")))
 
     def _table(self) -> DataFrame:
         return F.broadcast(small_table(self.spark, self.ranges, f"{self.side.idx} bigint, start bigint, size bigint"))

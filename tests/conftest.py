@@ -15,7 +15,7 @@ AS_IF_HUGE = {
     limits.BROADCAST_BYTES.name: "0",
     limits.HOT_KEY_ROWS.name: "40",
     limits.SEARCH_BLOCK_BYTES.name: "8192",
-    limits.SHARD_BYTES.name: "400000",
+    limits.LANE_SHARDS.name: "2",
     limits.PIECE_LINES.name: "45",
     limits.LARGE_FILE_BYTES.name: "1000",
     "spark.sql.autoBroadcastJoinThreshold": "-1",

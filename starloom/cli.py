@@ -15,9 +15,11 @@ from starloom.operators.recommending import LIST_LENGTH, recommend, recommend_ap
 from starloom.operators.requests import answer_requests
 from starloom.plans.end_to_end import recommend_from_files
 from starloom.plans.ingest import explore, ingest, report_faults
+from starloom.plans.inspection import inspect_customer
+from starloom.plans.promotion import Trial, promote_if_better
 from starloom.plans.train import prepare_folder, train_folder
 from starloom.schemas import RATING_COLUMNS
-from starloom.session import build_session
+from starloom.session import build_session, small_table
 from starloom.sources.review_files import read_lines, read_reviews
 from starloom.sources.versions import publish
 from starloom.streaming.running import CATCH_UP, KEEP_RUNNING, stream_table
@@ -70,6 +72,23 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return holdout_error(load_model(spark, args.model_dir).score(holdout))
 
 
+def _inspect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show one customer's reviews in raw files, and the catalog as a model ranks it for them."""
+    chosen = {"customer_id": args.customer_id, "user_idx": args.user_idx}
+    return inspect_customer(spark, args.input_dir, args.model_dir, **chosen).orderBy("section", "rank")
+
+
+def _promote(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Let a candidate model go live if it predicts raw files of held-out reviews better than the live one."""
+
+    def trial() -> Trial:
+        return Trial(load_model(spark, args.candidate_dir), read_reviews(spark, args.input_dir, RATING_COLUMNS))
+
+    decision = promote_if_better(spark, args.model_dir, args.name, trial)
+    row = decision.n_compared, decision.live_mse, decision.candidate_mse, decision.promoted
+    return small_table(spark, [row], "n_compared bigint, live_mse double, candidate_mse double, promoted boolean")
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer a Parquet table of JSON requests (request_id, body)."""
     requests = spark.read.parquet(args.requests_dir).select("request_id", "body").distinct()
@@ -113,19 +132,24 @@ def _parser() -> argparse.ArgumentParser:
     add("prepare", _prepare, "input_dir", "output_dir")
     train = add("train", _train, "input_dir", "model_dir", show=100)
     add("evaluate", _evaluate, "model_dir", "input_dir")
+    inspect = add("inspect", _inspect, "model_dir", "input_dir", show=200)
+    add("promote", _promote, "model_dir", "candidate_dir", "input_dir", "name")
     add("score", _score, "model_dir", "requests_dir", "output_dir")
     serve = add("serve", _serve, "model_dir", "requests_dir", "output_dir")
     lists = add("recommend", _recommend, "model_dir", "output_dir")
     run = add("run", _run, "input_dir", "output_dir")
 
     train.add_argument("--run-dir", help="store progress here, and resume from it")
+    customer = inspect.add_mutually_exclusive_group(required=True)
+    customer.add_argument("--customer-id", type=int, help="the customer's own id")
+    customer.add_argument("--user-idx", type=int, help="their place from 0 by number of reviews")
     serve.add_argument("--keep-running", action="store_true", help="wait for more requests instead of stopping")
     lists.add_argument("--approximate", action="store_true", help="choose from a shortlist of the catalog")
     for options in (lists, run):
         options.add_argument("-k", type=int, default=LIST_LENGTH, help="products per customer")
     for options in (train, run):
         for field in fields(Hyperparameters):
-            kind = float if isinstance(field.default, float) else int
+            kind = int if field.default is None else type(field.default)
             flag = "--" + field.name.replace("_", "-")
             options.add_argument(flag, type=kind, default=field.default, help="default: %(default)s")
     return parser

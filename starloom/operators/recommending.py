@@ -110,6 +110,26 @@ def exposure(model: RatingModel, k: int = LIST_LENGTH) -> DataFrame:
     )
 
 
+def churn(saved: RatingModel, later: RatingModel, k: int = LIST_LENGTH) -> DataFrame:
+    """How far the lists of each customer that either model knows differ. ``churn`` is 0 for the same products."""
+
+    def lists_of(model: RatingModel, name: str) -> DataFrame:
+        ranked = F.sort_array(F.collect_list(F.struct("rank", "product_id")))["product_id"]
+        lists = recommend(model, k=k).groupBy(USER.id).agg(ranked.alias(name))
+        return model.stored_towers(USER).frame.select(USER.id).join(lists, USER.id, "left")
+
+    before, after = side_by_side(saved.spark, lambda: lists_of(saved, "saved"), lambda: lists_of(later, "later"))
+    never_null = {name: F.coalesce(name, F.array()) for name in ("saved", "later")}
+    both = before.join(after, USER.id, "full").withColumns(never_null)
+    return both.selectExpr(
+        USER.id,
+        "size(saved) AS n_saved",
+        "size(later) AS n_later",
+        "size(array_intersect(saved, later)) AS n_shared",
+        "size(filter(saved, (product, at) -> product = get(later, at))) AS n_same_rank",
+    ).withColumn("churn", F.expr("1 - try_divide(n_shared, greatest(n_saved, n_later))"))
+
+
 def find_customers(model: RatingModel, column: str, values: Sequence[int | None]) -> dict[int, Row]:
     """The id, index and tower of a few known customers, under their values in the unique ``column``."""
     chosen = model.known(USER).where(F.col(column).isin(list(values)))

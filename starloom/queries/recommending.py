@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from starloom.model.storage import model_from_tables
 from starloom.operators import recommending
+from starloom.operators.cold_start import recommend_for_newcomers
 from starloom.operators.dictionaries import customer_at
 from starloom.operators.histories import last_titles, with_titles
 from starloom.operators.long_tail import FOR_CATALOG, filter_long_tail
 from starloom.queries.evaluating import EXAMPLE_USER
-from starloom.queries.shared_sql import ALL_SCORES, TOWERS, kept_sql, scored_sql, titles_sql
+from starloom.queries.shared_sql import ALL_SCORES, LATER_TOWERS, TOWERS, kept_sql, scored_sql, titles_sql
 from starloom.session import side_by_side
 from starloom.sources.tables import read_ratings, read_table
 from starloom.sources.versions import publish
@@ -123,3 +124,29 @@ FROM neighbours QUALIFY rank <= 10"""
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's ten closest others in the model's view, for recommending to unknown customers."""
     return recommending.similar_products(model_from_tables(spark, data_dir))
+
+
+RECOMMENDATION_CHURN_SQL = f"""
+WITH {ALL_SCORES}, {LATER_TOWERS},
+saved AS (SELECT customer_id, product_id, rank AS saved_rank FROM all_scores WHERE rank <= 10),
+later AS (
+    SELECT customer_id, product_id, row_number() OVER (
+        PARTITION BY customer_id ORDER BY list_dot_product(u.tower, i.tower) DESC, product_id) AS later_rank
+    FROM later_user_towers u, later_item_towers i QUALIFY later_rank <= 10),
+listed AS (SELECT * FROM saved FULL JOIN later USING (customer_id, product_id)),
+customers AS (SELECT customer_id FROM user_towers UNION SELECT customer_id FROM later_user_towers)
+SELECT customer_id, count(saved_rank)::INT AS n_saved, count(later_rank)::INT AS n_later,
+       count(saved_rank + later_rank)::INT AS n_shared, (count(*) FILTER (saved_rank = later_rank))::INT AS n_same_rank,
+       1 - n_shared / nullif(greatest(n_saved, n_later), 0) AS churn
+FROM customers LEFT JOIN listed USING (customer_id) GROUP BY customer_id"""
+
+
+def recommendation_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each customer's ten products would change if the later model went live."""
+    return recommending.churn(model_from_tables(spark, data_dir), model_from_tables(spark, data_dir, "later"))
+
+
+def cold_start_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each target customer whom the saved model lacks, from the stars that they gave."""
+    targets = read_table(spark, data_dir, "target_customers")
+    return recommend_for_newcomers(model_from_tables(spark, data_dir), targets, read_ratings(spark, data_dir))

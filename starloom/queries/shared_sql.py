@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starloom.schemas import REVIEW_FIELDS
+from starloom.schemas import MODEL_TABLES, REVIEW_FIELDS
 
 
 def kept_sql(min_customer: int, min_product: int, source: str = "reviews") -> str:
@@ -31,18 +31,20 @@ titles AS (
     FROM {source} GROUP BY product_id)"""
 
 
-def _towers_sql(side: str, noun: str) -> str:
+def _towers_sql(side: str, noun: str, model: str = "saved", prefix: str = "") -> str:
+    tables = MODEL_TABLES[model]
     return f"""
-{side}_towers AS MATERIALIZED (
+{prefix}{side}_towers AS MATERIALIZED (
     SELECT {noun}_id, {side}_idx, vec,
            list(greatest(list_dot_product(weights::DOUBLE[], vec::DOUBLE[]) + bias::DOUBLE, 0) ORDER BY o) AS tower
-    FROM saved_{noun}s JOIN {side}_embeddings USING ({side}_idx), (
+    FROM {tables[noun + "s"]} JOIN {tables[side + "_embeddings"]} USING ({side}_idx), (
         SELECT unnest(weight) AS weights, unnest(bias) AS bias, unnest(range(len(bias))) AS o
-        FROM dense_layers WHERE side = '{side}')
+        FROM {tables["dense_layers"]} WHERE side = '{side}')
     GROUP BY ALL)"""
 
 
 TOWERS = f"{_towers_sql('user', 'customer')},{_towers_sql('item', 'product')}"
+LATER_TOWERS = ",".join(_towers_sql(*names, "later", "later_") for names in [("user", "customer"), ("item", "product")])
 
 ALL_SCORES = f"""{TOWERS},
 all_scores AS (

@@ -25,6 +25,7 @@ ROWS_WITHOUT_DATA = {
     "init_parameters": 2 * 64 * 65,
     "matrix_shape_by_threshold": 12,
     "mean_baseline_errors": 4,
+    "promote_better_model": 2,
     "resume_training": 20,
     "sgd_momentum_steps": 2 * 64 * 65,
     "train_from_files": 15,

@@ -2,39 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.operators.joins import attach
+from starloom.operators.joins import attach, rows_of_keys
 from starloom.operators.long_tail import FOR_CATALOG, Thresholds
 from starloom.operators.profiling import review_counts
 from starloom.schemas import SIDES, Side
 from starloom.session import for_both_sides, side_by_side
-from starloom.sources.versions import AppendTable, UpsertTable, Versions
+from starloom.sources.versions import AppendTable
 from starloom.streaming.running import CATCH_UP, DELIVERY, Trigger, first_deliveries, start_batches
-from starloom.workspace import Measured
-
-_HELD = f"{DELIVERY}, customer_ready boolean, product_ready boolean"
+from starloom.workspace import Measured, checkpoint, stage
 
 
 class LongTailGate:
     """Passes a delivery on, once, as soon as its customer and its product have enough reviews.
 
-    Until then it is held back, and remembers which of the two is ready. Counts only grow, so a batch checks the held
-    deliveries only against the counts that it changed. Step 0 stores the counts of the history, and batch ``n`` is
-    step ``n + 1``.
+    A delivery waits first for its customer and then for its product, in one table for each. Counts only grow, so an id
+    reaches its threshold in one batch, and only that batch looks up the deliveries that waited for it. All tables are
+    only appended to, in files sorted by id. Step 0 stores the counts of the history, and batch ``n`` is step ``n + 1``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds = FOR_CATALOG):
         self._spark, self._folder, self._thresholds = spark, folder, thresholds
         self._counts = {side: self._counts_table(side) for side in SIDES}
-        self._held = Versions(spark, f"{folder}/held")
+        self._held = {side: AppendTable(spark, f"{folder}/held/{side.noun}", DELIVERY) for side in SIDES}
         self._passed = AppendTable(spark, f"{folder}/passed", DELIVERY)
 
     def start(self, history: DataFrame, feed: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
         """The ``history`` is counted at the first start only."""
-        for_both_sides(self._spark, lambda side: self._counts[side].replace(review_counts(history, side), step=0))
+        for_both_sides(self._spark, lambda side: self._add_counts(review_counts(history, side), side, step=0))
         return start_batches(first_deliveries(feed), self._admit, f"{self._folder}/state", trigger)
 
     def read(self) -> DataFrame:
@@ -43,32 +41,43 @@ class LongTailGate:
 
     def _admit(self, deliveries: DataFrame, batch: int) -> None:
         step = batch + 1
-        changed = for_both_sides(self._spark, lambda side: self._count(deliveries, side, step))
-        waiting = deliveries.dropna(subset=[side.id for side in SIDES])
-        waiting = waiting.withColumns({f"{side.noun}_ready": F.lit(False) for side in SIDES})
-        if batch:
-            waiting = waiting.unionByName(self._spark.read.schema(_HELD).parquet(self._held.path(step - 1)))
-        counted = attach(waiting, {side.id: changed[side] for side in SIDES}, "left")
-        judged = counted.withColumns({f"{side.noun}_ready": self._is_ready(side) for side in SIDES})
-        passes = F.expr("customer_ready AND product_ready")
-        side_by_side(
-            self._spark,
-            lambda: self._passed.append(judged.where(passes).select(*deliveries.columns), step),
-            lambda: self._held.add(judged.where(~passes).select(*waiting.columns).write.parquet, step),
-        )
-        self._held.discard_own(before=step - 1)
+        crossed = for_both_sides(self._spark, lambda side: self._count(deliveries, side, step))
+        moving = deliveries.dropna(subset=[side.id for side in SIDES])
+        for side in SIDES:
+            moving = self._through_gate(moving, side, crossed[side], step)
+        self._passed.append(moving, step)
 
     def _count(self, deliveries: DataFrame, side: Side, step: int) -> Measured:
-        """Store and return the new counts of the ids in this batch."""
-        added = review_counts(deliveries, side)
-        before = self._counts[side].read(as_of=step - 1).join(added, side.id, "left_semi")
-        counts = before.unionByName(added).groupBy(side.id).agg(F.sum("review_count").alias("review_count"))
-        changed = self._counts[side].upsert(counts, step)
-        return changed.select(side.id, F.col("review_count").alias(f"{side.noun}_reviews"))
+        """Count the batch, and return the ids that it takes to their threshold.
+
+        An id that was ready before is not counted any further, so it never has more rows than its threshold.
+        """
+        added, needed = checkpoint(review_counts(deliveries, side)), self._thresholds.of(side)
+        earlier = rows_of_keys(self._counts[side].read().where(F.col("step") < step), side.id, added)
+        before = earlier.groupBy(side.id).agg(F.sum("review_count").alias("before"))
+        short = added.frame.join(before, side.id, "left").fillna(0, "before").where(F.col("before") < needed)
+        crosses = F.col("before") + F.col("review_count") >= needed
+        short = checkpoint(short, n_crossing=F.count_if(crosses))
+        self._add_counts(short.frame, side, step)
+        return short.where(crosses, short.totals["n_crossing"])
+
+    def _through_gate(self, arriving: DataFrame, side: Side, crossed: Measured, step: int) -> DataFrame:
+        """Hold back the arriving deliveries whose id is not ready, and return the others with those now released."""
+        ids = checkpoint(arriving.select(side.id).distinct())
+        totals = rows_of_keys(self._counts[side].read(), side.id, ids).groupBy(side.id).sum("review_count")
+        ready = {side.id: checkpoint(totals.where(F.col("sum(review_count)") >= self._thresholds.of(side)))}
+        released = rows_of_keys(self._held[side].read(), side.id, crossed)
+        _, moving = side_by_side(
+            self._spark,
+            lambda: self._held[side].append(attach(arriving, ready, "left_anti").sortWithinPartitions(side.id), step),
+            lambda: stage(attach(arriving, ready, "left_semi").unionByName(released)).frame,
+        )
+        return moving
 
-    def _is_ready(self, side: Side) -> Column:
-        return F.expr(f"{side.noun}_ready OR ({side.noun}_reviews >= {self._thresholds.of(side)}) IS TRUE")
+    def _add_counts(self, counts: DataFrame, side: Side, step: int) -> None:
+        rows = counts.selectExpr(side.id, "review_count", f"{step}L AS step")
+        self._counts[side].append(rows.sortWithinPartitions(side.id), step)
 
-    def _counts_table(self, side: Side) -> UpsertTable:
-        schema = f"{side.id} {side.id_type}, review_count bigint"
-        return UpsertTable(self._spark, f"{self._folder}/{side.noun}_counts", schema, side.id)
+    def _counts_table(self, side: Side) -> AppendTable:
+        schema = f"{side.id} {side.id_type}, review_count bigint, step bigint"
+        return AppendTable(self._spark, f"{self._folder}/{side.noun}_counts", schema)

@@ -47,7 +47,7 @@ class DailyError:
         return self._table.read().withColumn("mse", F.try_divide("squared_error", "n_scored")).drop("squared_error")
 
     def _add(self, deliveries: DataFrame, step: int) -> None:
-        by_day = self._model.score(deliveries).groupBy("review_date")
+        by_day = self._model.score_few(deliveries).groupBy("review_date")
         new_days = by_day.agg(
             F.count("prediction").alias("n_scored"),
             F.expr("count_if(prediction IS NULL) AS n_unknown"),

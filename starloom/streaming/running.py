@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starloom.schemas import RATING_COLUMNS, TABLES
 from starloom.session import session_settings
+from starloom.settings import BATCH_BYTES
 from starloom.workspace import new_folder, temporary_tables
 
 Trigger = Mapping[str, Any]
@@ -33,7 +34,8 @@ _STATE_SETTINGS = {
 
 def stream_table(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     """Parquet files with the declared schema of table ``name``, as they land. A file is never too old to be read."""
-    return spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d").parquet(landing_dir)
+    reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=BATCH_BYTES.of(spark))
+    return reader.schema(TABLES[name]).parquet(landing_dir)
 
 
 def first_copies(stream: DataFrame, key: str) -> DataFrame:

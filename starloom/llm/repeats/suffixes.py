@@ -76,32 +76,48 @@ def _remove(docs: DataFrame, settings: SuffixDedup, whole_characters: bool) -> D
 
 
 def find_repeats(texts: pa.Array, order: np.ndarray, window: int, new_tape: Callable[[], Tape]) -> Runs:
-    """The runs of windows in ``texts`` that also start earlier. Identical strings share their rows in the sort."""
+    """The runs of windows in ``texts`` that also start earlier.
+
+    All copies of a passage are cut at the same places, so that they give identical strings, which are sorted once.
+    Hashes are numbered as they first occur, so every ``window``-th number marks evenly spaced places in any copy.
+    """
     symbols = ByteSymbols(texts)
-    text, first, windows = _trimmed(symbols, window)
-    if not len(text):
-        return text, first, windows
+    text, first, hash_no = _windows_with_shared_hashes(symbols, window)
+    text, first, windows = _as_runs(text, first, np.cumsum(hash_no % window == 0))
     run, skipped, windows = chop(windows, window)
     text, first, lengths = text[run], first[run] + skipped, windows + window - 1
     strings = symbols.spell(ranges(symbols.offsets[text] + first, lengths), offsets_of(lengths)).dictionary_encode()
-    data, offsets = flat_bytes(strings.dictionary)
-    suffixes = sort_suffixes(data, offsets, window, new_tape)
 
-    rows = suffixes.rows[ranges(offsets[strings.indices.to_numpy()], windows)]
+    starts = ranges(flat_bytes(strings.dictionary)[1][strings.indices.to_numpy()], windows)
     text, first = text[owners(windows)], ranges(first, windows)
-    later = not_earliest(np.cumsum(suffixes.lcp < window)[rows], order[text] + first)
+    later = not_earliest(_equal_prefixes(strings.dictionary, window, new_tape)[starts], order[text] + first)
     return _as_runs(text[later], first[later])
 
 
-def _trimmed(symbols: ByteSymbols, window: int) -> Runs:
-    """Leave out the windows whose hash no other has. They are the frayed ends that keep copies from being identical."""
+def _equal_prefixes(strings: pa.Array, window: int, new_tape: Callable[[], Tape]) -> np.ndarray:
+    """A number for the suffix at each byte, the same for suffixes that agree in their first ``window`` bytes.
+
+    A string without any shared hash has no suffix that agrees with another, so it stays out of the sort.
+    """
+    symbols = ByteSymbols(strings)
+    numbers, tangled = np.arange(symbols.offsets[-1]), np.unique(_windows_with_shared_hashes(symbols, window)[0])
+    if len(tangled):
+        data, offsets = flat_bytes(strings.take(tangled))
+        suffixes = sort_suffixes(data, offsets, window, new_tape)
+        intervals = len(numbers) + np.cumsum(suffixes.lcp < window)
+        numbers[ranges(symbols.offsets[tangled], np.diff(offsets))] = intervals[suffixes.rows]
+    return numbers
+
+
+def _windows_with_shared_hashes(symbols: ByteSymbols, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, the start within it and the hash's number of each window whose hash another window has too."""
     windows = np.diff(symbols.offsets) - window + 1
     text, starts = owners(windows), ranges(symbols.offsets[:-1], windows)
-    kinds = pa.array(sequence_hashes(symbols.codes(), window)[starts]).dictionary_encode().indices.to_numpy()
-    shared = np.bincount(kinds)[kinds] > 1
-    return _as_runs(text[shared], (starts - symbols.offsets[text])[shared])
+    hash_no = pa.array(sequence_hashes(symbols.codes(), window)[starts]).dictionary_encode().indices.to_numpy()
+    shared = np.bincount(hash_no)[hash_no] > 1
+    return text[shared], (starts - symbols.offsets[text])[shared], hash_no[shared]
 
 
-def _as_runs(text: np.ndarray, first: np.ndarray) -> Runs:
-    heads = np.flatnonzero(changes(text, first - np.arange(len(first))))
+def _as_runs(text: np.ndarray, first: np.ndarray, *pieces: np.ndarray) -> Runs:
+    heads = np.flatnonzero(changes(text, first - np.arange(len(first)), *pieces))
     return text[heads], first[heads], np.diff(np.append(heads, len(first)))

@@ -28,23 +28,14 @@ def remove_repeats(
     Spans are maximal, count symbols from 0 and exclude their end. With ``whole_characters``, a span of bytes that would
     cut a character takes all of it. ``new_finder`` is called once the job's temporary folder exists.
     """
-
-    def runs_by_text() -> DataFrame:
-        offset = F.col("position").bitwiseAND(2**OFFSET_BITS - 1)
-        return (
-            repeated_windows(docs, routing, new_finder())
-            .groupBy("doc_id", (F.col("position") - offset).alias("text_position"))
-            .agg(F.sort_array(F.collect_set(F.struct(offset.alias("first"), "windows"))).alias("runs"))
-        )
-
-    runs = for_shuffle_join(in_steps(docs.sparkSession, runs_by_text))
+    runs = for_shuffle_join(in_steps(docs.sparkSession, lambda: repeated_windows(docs, routing, new_finder())))
     texts = docs.select(
         "doc_id",
-        first_position("text").alias("text_position"),
+        first_position("text").alias("position"),
         F.col("text").cast("binary").alias("content"),
         whole_row().dropFields("text").alias("row"),
     )
-    marked = texts.join(runs, ["doc_id", "text_position"], "left").select("row", "content", "runs")
+    marked = texts.join(runs, ["doc_id", "position"], "left").select("row", "content", "runs")
     schema = StructType([marked.schema["row"], *StructType.fromDDL(_ADDED)])
     return marked.mapInArrow(partial(_remove, routing=routing, whole_characters=whole_characters), schema)
 

@@ -35,6 +35,7 @@ from starloom.workspace import Measured, stage
 # The low bits of a position count symbols within a text.
 OFFSET_BITS = 32
 
+_LEVEL_BITS = 2
 _TASK_BYTES = 16 * 2**20
 _HASHED_BYTES = 2**17
 
@@ -69,12 +70,12 @@ def first_position(text: str) -> Column:
 
 
 def repeated_windows(docs: DataFrame, routing: Routing, finder: Finder) -> DataFrame:
-    """Runs of windows that also start earlier in ``docs``, as ``doc_id``, ``position`` and ``windows``."""
+    """For each ``doc_id`` and text ``position`` with any, the sorted ``runs`` of windows that also start earlier."""
     texts = docs.where(F.isnotnull("doc_id")).select(
         "doc_id", first_position("text").alias("position"), F.col("text").cast("binary").alias("content")
     )
-    routed, repeats, n_bytes = [], [], 0
-    for anchor in routing.anchor_lengths():
+    routed, collapsed, n_bytes = [], [], 0
+    for level, anchor in enumerate(routing.anchor_lengths(), 1):
         stretches = _stretches(texts, routing, anchor)
         n_bytes += stretches.n_bytes
         routed.append(stretches.frame.where("NOT crowded").drop("crowded"))
@@ -83,13 +84,16 @@ def repeated_windows(docs: DataFrame, routing: Routing, finder: Finder) -> DataF
         crowded = stretches.frame.where("crowded")
         earliest = crowded.groupBy("content", "shard", "windows").agg(F.min(F.struct("doc_id", "position")).alias("at"))
         texts = stage(earliest.select("at.*", "content", "shard", "windows")).frame
-        repeats.append(crowded.select("doc_id", "position", "windows").join(texts, ["doc_id", "position"], "left_anti"))
+        collapsed += [_packed(crowded, level, "gone"), _packed(texts, level, "spared")]
     else:
         routed.append(texts)
 
     shards = deal(reduce(DataFrame.unionByName, routed), n_bytes / _TASK_BYTES, "shard").sortWithinPartitions("shard")
     find = partial(_find_in_shards, finder=finder, collection_bytes=routing.collection_bytes)
-    return reduce(DataFrame.unionByName, repeats, shards.mapInArrow(find, "doc_id long, position long, windows long"))
+    found = _packed(shards.mapInArrow(find, "doc_id long, position long, windows long"), 0, "gone")
+    verdicts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), collapsed, found)
+    runs = F.array_except(F.collect_set("gone"), F.collect_set("spared")) if collapsed else F.collect_set("gone")
+    return verdicts.groupBy("doc_id", "position").agg(F.transform(F.sort_array(runs), _unpacked).alias("runs"))
 
 
 def not_earliest(kinds: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -99,6 +103,18 @@ def not_earliest(kinds: np.ndarray, order: np.ndarray) -> np.ndarray:
     return order > earliest[kinds]
 
 
+def _packed(runs: DataFrame, level: int, name: str) -> DataFrame:
+    """Each run as one number under its text's position. The ``level`` keeps equal runs of different steps apart."""
+    first = F.col("position").bitwiseAND(2**OFFSET_BITS - 1)
+    number = F.shiftleft(first, OFFSET_BITS) + F.shiftleft("windows", _LEVEL_BITS) + level
+    return runs.select("doc_id", (F.col("position") - first).alias("position"), number.alias(name))
+
+
+def _unpacked(run: Column) -> Column:
+    windows = F.shiftright(run.bitwiseAND(2**OFFSET_BITS - 1), _LEVEL_BITS)
+    return F.struct(F.shiftright(run, OFFSET_BITS).alias("first"), windows.alias("windows"))
+
+
 def _stretches(texts: DataFrame, routing: Routing, anchor: int) -> Measured:
     """The parts of ``texts`` whose windows have a shared anchor of this length, each with its shard."""
     texts = texts.select("doc_id", "position", "content")

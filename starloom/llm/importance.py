@@ -36,12 +36,13 @@ _TASKS_PER_SUM = 256
 class Resampling:
     """``max_labels`` bounds the labelled documents that are used; beyond it, a seeded sample of them is.
 
-    ``prior`` is how many occurrences a feature must be expected to have in the target text before its absence
-    there counts as much as halving its likelihood.
+    ``rarity`` is the share of all features below which one counts as rare, so that its absence from the target text
+    says little. That spares good documents which merely lack a label. A text that fills a good part of the
+    corpus with unlabelled copies still weighs little.
     """
 
-    bucket_bits: int = 19
-    prior: float = 5.0
+    bucket_bits: int = 18
+    rarity: float = 1e-5
     max_labels: int = 500_000
     seed: int = 0
 
@@ -52,13 +53,13 @@ def resample(
     """Weigh every row of ``docs`` (``doc_id``, ``text``) and draw ``share`` of the rows that have words.
 
     ``labels`` has a ``doc_id`` and a boolean ``good``; the good documents are the target text. ``share`` defaults to
-    their share among the labelled documents. Returns ``doc_id``, ``n_features``, ``log_weight``, ``gumbel_key`` and
-    ``selected`` for each row. Other columns are ignored.
+    their share among the labelled documents plus its standard error, which errs towards keeping. Returns ``doc_id``,
+    ``n_features``, ``log_weight``, ``gumbel_key`` and ``selected`` for each row. Other columns are ignored.
 
     A text that is null or has no words has no weight and is never drawn, and neither is a row without ``doc_id``.
-    Null labels are ignored, and of several labels for one document a bad one prevails. Without any labels all
-    weights are 1 and the default share is everything. Repeated rows are weighed and drawn one by one, and ties go to
-    the smaller ``doc_id``.
+    Null labels are ignored, and of several labels for one document a bad one prevails. Without good ones all
+    weights are 1, and without any the default share is everything. Repeated rows are weighed and drawn one by one, and
+    ties go to the smaller ``doc_id``.
     """
 
     def compute() -> DataFrame:
@@ -94,7 +95,8 @@ def _label_sample(docs: DataFrame, labels: DataFrame, settings: Resampling) -> D
 
 
 def _good_share(sample: DataFrame) -> float:
-    return sample.agg(F.coalesce(F.avg(F.col("good").cast("double")), F.lit(1.0))).first()[0]
+    n_labels, share = sample.agg(F.count("*"), F.avg(F.col("good").cast("double"))).first()
+    return share + math.sqrt(share * (1 - share) / n_labels) if n_labels else 1.0
 
 
 def _fit(texts: DataFrame, sample: DataFrame, settings: Resampling) -> np.ndarray:
@@ -111,19 +113,24 @@ def _fit(texts: DataFrame, sample: DataFrame, settings: Resampling) -> np.ndarra
         .toArrow()
     )
     bucket, raw, target = (column.to_numpy() for column in counts.columns)
-    # Both models are mixed with the uniform one in the same proportion, which leaves this ratio.
-    expected = raw * (target.sum() / max(raw.sum(), 1))
+    # Both models are mixed with the uniform one in the same proportion, which leaves this ratio. The occurrence that
+    # is being weighed is left out of the raw count, or every word that a document alone has would count against it.
+    in_target, in_raw = target / max(target.sum(), 1), (raw - 1) / max(raw.sum(), 1)
     log_ratios = np.zeros(2**settings.bucket_bits)
-    log_ratios[bucket] = np.log((target + settings.prior) / (expected + settings.prior))
+    if target.any():
+        log_ratios[bucket] = np.log((in_target + settings.rarity) / (in_raw + settings.rarity))
     return log_ratios
 
 
 def _features(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the bucket of every word and of every pair of adjacent words."""
+    """The row and the bucket of every word and of every pair of adjacent words.
+
+    All pairs of a word with itself are one feature, so that stuttering is recognised whatever the word.
+    """
     words = split_words(texts)
     hashes, rows = words.hashes(), owners(np.diff(words.offsets))
-    adjacent = rows[1:] == rows[:-1]
-    features = np.concatenate([hashes, sequence_hashes(hashes, 2)[adjacent]])
+    adjacent, pairs = rows[1:] == rows[:-1], sequence_hashes(hashes, 2) * (hashes[1:] != hashes[:-1])
+    features = np.concatenate([hashes, pairs[adjacent]])
     return np.concatenate([rows, rows[1:][adjacent]]), (features >> np.uint64(64 - bucket_bits)).view(np.int64)
 
 

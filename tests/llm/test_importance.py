@@ -12,6 +12,8 @@ from starloom.session import small_table
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, as_documents, prose
 
+RARITY = Resampling().rarity
+
 
 def as_labels(spark, rows):
     return small_table(spark, rows, "doc_id long, good boolean")
@@ -19,15 +21,17 @@ def as_labels(spark, rows):
 
 def n_grams(text: str | None) -> list:
     words = (text or "").encode().split()
-    return [*words, *zip(words, words[1:])]
+    return [*words, *(pair if pair[0] != pair[1] else "stutter" for pair in zip(words, words[1:]))]
 
 
 def test_weights_are_likelihood_ratios_of_words_and_word_pairs(spark):
     texts = [*(prose(seed, 40, 6 + seed % 3) for seed in range(9)), *ODD_TEXTS, prose(9, 300_000, 5)]
     raw = Counter(gram for text in texts for gram in n_grams(text))
     target = Counter(gram for text in texts[:3] for gram in n_grams(text))
-    scale, prior = target.total() / raw.total(), Resampling().prior
-    log_ratio = {gram: math.log((target[gram] + prior) / (count * scale + prior)) for gram, count in raw.items()}
+    log_ratio = {
+        gram: math.log((target[gram] / target.total() + RARITY) / ((count - 1) / raw.total() + RARITY))
+        for gram, count in raw.items()
+    }
 
     labels = [(0, True), (1, True), (1, True), (2, True), (3, True), (3, False), (4, None), (None, True), (99, True)]
     result = resample(as_documents(spark, enumerate(texts)), as_labels(spark, labels))
@@ -38,7 +42,7 @@ def test_weights_are_likelihood_ratios_of_words_and_word_pairs(spark):
     assert_same_rows(result.select("doc_id", "n_features", "log_weight"), expected)
 
     ranked = [row.selected for row in result.orderBy(F.desc_nulls_last("gumbel_key")).collect()]
-    k = math.ceil(0.75 * sum(bool(n_grams(text)) for text in texts))
+    k = math.ceil((0.75 + math.sqrt(0.75 * 0.25 / 4)) * sum(bool(n_grams(text)) for text in texts))
     assert ranked == [True] * k + [False] * (len(texts) - k)
 
 
@@ -75,5 +79,13 @@ def test_held_out_good_documents_stay_and_poor_ones_go(spark, large_shop):
     result = resample(queries.read_table(spark, large_shop, "documents"), labels.where("doc_id % 3 > 0"))
     held_out = result.join(labels.where("doc_id % 3 = 0"), "doc_id")
     kept = dict(rows_of(held_out.groupBy("good").agg(F.avg(F.col("selected").cast("double")))))
-    assert kept[True] > 0.97
-    assert kept[False] < 0.15
+    assert kept[True] > 0.99
+    assert kept[False] < 0.05
+
+
+def test_a_few_copies_of_a_good_document_stay_although_none_is_labelled(spark, large_shop):
+    docs, labels = queries.read_table(spark, large_shop, "documents"), queries.quality_labels(spark, large_shop)
+    original = docs.join(labels, "doc_id").where("good AND n_chars > 2000").orderBy("doc_id").first()
+    copies = spark.range(-3, 0).select(F.col("id").alias("doc_id"), F.lit(original.text).alias("text"))
+    result = resample(docs.select("doc_id", "text").union(copies), labels.where(F.col("doc_id") != original.doc_id))
+    assert result.where("doc_id < 0 AND selected").count() == 3

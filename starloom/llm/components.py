@@ -5,40 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.workspace import stage
+from starloom.operators.joins import attach
+from starloom.workspace import Measured, stage
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the smallest node that it can reach, for the links in a table of two id columns.
+def connected_components(links: DataFrame) -> Measured:
+    """``node`` and ``component_id``, the smallest node that it reaches, for the links in a table of two id columns.
 
     The smallest node of a component has no row. In each pass every node hooks onto its smallest neighbour, jumps to
     that neighbour's hook, and hands its other links over to the hooks (Liu and Tarjan, "Simple Concurrent Labeling
-    Algorithms for Connected Components", 2019). Long chains thus shrink geometrically. Links are grouped only by
-    their larger end, so the centre of a huge component is never a group.
+    Algorithms for Connected Components", 2019). Long chains thus shrink geometrically. The centre of a huge component
+    meets its links only in partial aggregations and salted joins.
     """
     ends = links.toDF("one", "other").where("one != other")
     edges = stage(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS parent").distinct())
     unsettled = edges.rows
     while unsettled:
         current = edges.frame.where("node != parent").select("node", "parent")
-        hooks = current.groupBy("node").agg(F.min("parent").alias("hook"))
-        moved = (
-            current.join(hooks, "node")
-            .join(hooks.toDF("parent", "parents_hook"), "parent", "left")
-            .withColumn("above", F.coalesce("parents_hook", "parent"))
-            .selectExpr(
-                "if(parent = hook, node, greatest(hook, above)) AS node",
-                "least(hook, above) AS parent",
-                "parent != hook OR parent != above AS moved",
-            )
+        hooks = stage(current.groupBy("node").agg(F.min("parent").alias("hook")))
+        of_parents = hooks.select(F.col("node").alias("parent"), F.col("hook").alias("parents_hook"))
+        hooked = attach(current, {"node": hooks, "parent": of_parents}, "left")
+        moved = hooked.withColumn("above", F.coalesce("parents_hook", "parent")).selectExpr(
+            "if(parent = hook, node, greatest(hook, above)) AS node",
+            "least(hook, above) AS parent",
+            "parent != hook OR parent != above AS moved",
         )
         merged = moved.groupBy("node", "parent").agg(F.max("moved").alias("moved"))
         edges = stage(merged, n_moved=F.count_if("moved"))
         unsettled = edges.totals["n_moved"]
-    return edges.frame.select("node", F.col("parent").alias("component"))
+    return edges.select("node", F.col("parent").alias("component_id"))
 
 
-def with_component(rows: DataFrame, key: str, components: DataFrame) -> DataFrame:
+def with_component(rows: DataFrame, key: str, components: Measured) -> DataFrame:
     """Add the ``component_id`` of the node in the column ``key``. A node without links is its own component."""
-    joined = rows.join(components.toDF(key, "component_id"), key, "left")
+    joined = attach(rows, {key: components.select(F.col("node").alias(key), "component_id")}, "left")
     return joined.withColumn("component_id", F.coalesce("component_id", key))

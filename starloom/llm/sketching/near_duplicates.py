@@ -4,9 +4,8 @@ Only connectivity matters, so a bucket of documents that agree in a band is neve
 
 1. Documents with equal shingle sets are collapsed to the first.
 2. Each bucket's members are compared with its most central one. That joins nearly every group of copies.
-3. A bucket is finished once its members are connected. In the others, the pairs across groups are compared. Before
-   that, an exact bound clears large buckets of documents that share too little with other groups to link to any,
-   which is what boilerplate gives rise to.
+3. A bucket is finished once its members are connected. In a small one that is not, the few pairs across groups are
+   compared. A large one is settled exactly by :mod:`large_buckets`.
 
 Each comparison first estimates the similarity from the sketches, and only a promising pair has its texts fetched.
 """
@@ -20,16 +19,17 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.matrices import from_packed, to_packed
-from starloom.llm.arrays import owners, slices
+from starloom.llm.arrays import slices
 from starloom.llm.components import connected_components, with_component
 from starloom.llm.sketching.hyperminhash import N_BUCKETS, REGISTER, band_keys, estimate_jaccard, shingle_hashes, sketch
+from starloom.llm.sketching.large_buckets import is_similar, spanning_pairs
 from starloom.llm.steps import in_steps, without_documents
-from starloom.operators.joins import for_shuffle_join
-from starloom.workspace import Measured, checkpoint, stage
+from starloom.operators.joins import attach, for_shuffle_join
+from starloom.workspace import Measured, stage
 
 _SKETCH_BYTES = 2**22
 
@@ -40,14 +40,14 @@ class NearDedup:
 
     With the defaults, a pair at the threshold shares no band of ``band_registers`` registers about once in a million
     times, and its estimate falls more than ``standard_errors`` short about as rarely. ``large_bucket`` is the size from
-    which a bucket is bounded and spread over tasks; it does not change the result.
+    which a bucket is spread over tasks; it does not change the result.
     """
 
     shingle_words: int = 5
     percent: int = 75
     band_registers: int = 5
     standard_errors: float = 5.0
-    large_bucket: int = 32
+    large_bucket: int = 16
 
 
 def near_duplicate_groups(docs: DataFrame, settings: NearDedup = NearDedup()) -> DataFrame:
@@ -68,13 +68,13 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDedup = NearDedup()) ->
         copies = linkable.selectExpr("digest", "doc_id AS copy").join(firsts, "digest").select("copy", "doc_id")
 
         members = _shared_buckets(firsts, settings)
-        centrality = checkpoint(members.groupBy("doc_id").agg(F.sum("bucket_size").alias("centrality")))
+        centrality = stage(members.groupBy("doc_id").agg(F.sum("bucket_size").alias("centrality")))
         suspects = _Suspects.among(texts, firsts, centrality, settings)
-        groups = connected_components(copies.union(suspects.links(_pairs_with_centres(members, centrality.frame))))
+        groups = connected_components(copies.union(suspects.links(_pairs_with_centres(members, centrality))))
         if (unfinished := _unfinished(with_component(members, "doc_id", groups))).rows:
-            pairs = _pairs_across_groups(unfinished.frame, suspects, settings)
-            if (late := checkpoint(suspects.links(pairs))).rows:
-                groups = connected_components(groups.union(late.frame))
+            pairs = _pairs_across_groups(unfinished.frame, suspects.texts, settings)
+            if (late := stage(suspects.links(pairs))).rows:
+                groups = connected_components(groups.frame.union(late.frame))
         rows = with_component(sketches.select("doc_id", "n_shingles"), "doc_id", groups)
         return rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
@@ -116,64 +116,27 @@ def _shared_buckets(sketches: DataFrame, settings: NearDedup) -> DataFrame:
     return stage(banded.join(for_shuffle_join(shared), "bucket")).frame
 
 
-def _pairs_with_centres(members: DataFrame, centrality: DataFrame) -> DataFrame:
+def _pairs_with_centres(members: DataFrame, centrality: Measured) -> DataFrame:
     centre = F.max_by("doc_id", F.struct("centrality", F.bitwise_not("doc_id"))).alias("one")
-    centres = members.join(centrality, "doc_id").groupBy("bucket").agg(centre)
-    return members.join(centres, "bucket").selectExpr("one", "doc_id AS other").where("one != other").distinct()
+    centres = stage(attach(members, {"doc_id": centrality}).groupBy("bucket").agg(centre))
+    return attach(members, {"bucket": centres}).selectExpr("one", "doc_id AS other").where("one != other").distinct()
 
 
 def _unfinished(members: DataFrame) -> Measured:
     """The members of the buckets that still hold several groups."""
     mixed = members.groupBy("bucket").agg((F.min("component_id") < F.max("component_id")).alias("mixed"))
-    return checkpoint(members.join(mixed.where("mixed"), "bucket", "left_semi"))
+    return stage(attach(members, {"bucket": stage(mixed.where("mixed"))}, "left_semi"))
 
 
-def _pairs_across_groups(members: DataFrame, suspects: _Suspects, settings: NearDedup) -> DataFrame:
-    """Pairs from different groups that share a bucket and whose sizes allow a link.
-
-    The members outside a bucket's largest group visit the bucket's members in blocks of bounded size.
-    """
-    members = checkpoint(_within_reach(members, suspects, settings)).frame
-    sizes = members.groupBy("bucket", "component_id").count()
-    buckets = sizes.groupBy("bucket").agg(
-        F.max_by("component_id", F.struct("count", "component_id")).alias("largest"),
-        F.ceil(F.sum("count") / settings.large_bucket).alias("n_blocks"),
-    )
-    placed, member = members.join(buckets, "bucket"), F.struct("doc_id", "component_id", "n_shingles", "reach")
-    hosts = placed.select("bucket", F.pmod(F.xxhash64("doc_id"), "n_blocks").alias("block"), member.alias("host"))
-    visitors = placed.where("component_id != largest").select(
-        "bucket", F.explode(F.expr("sequence(0, n_blocks - 1)")).alias("block"), member.alias("visitor"), "largest"
-    )
-    enough = _may_link(F.least("host.reach", "visitor.reach"), F.expr("host.n_shingles + visitor.n_shingles"), settings)
-    return (
-        visitors.join(hosts, ["bucket", "block"])
-        .where(enough & F.expr("host.component_id = largest OR host.component_id < visitor.component_id"))
-        .selectExpr("visitor.doc_id AS one", "host.doc_id AS other")
-        .distinct()
+def _pairs_across_groups(members: DataFrame, texts: DataFrame, settings: NearDedup) -> DataFrame:
+    is_large = F.col("bucket_size") > settings.large_bucket
+    ones, others = (
+        members.where(~is_large).selectExpr("bucket", f"doc_id AS {side}", f"component_id AS {side}_group")
+        for side in ("one", "other")
     )
-
-
-def _within_reach(members: DataFrame, suspects: _Suspects, settings: NearDedup) -> DataFrame:
-    """Add ``reach``, a bound on the shingles shared with a member of another group, and drop who cannot link.
-
-    In a large bucket it counts the shingles that occur in any other group that has members in large buckets.
-    """
-    in_large = F.col("bucket_size") > settings.large_bucket
-    crowd = suspects.texts.join(members.where(in_large).select("doc_id", "component_id").distinct(), "doc_id")
-    list_shingles = partial(_list_shingles, width=settings.shingle_words)
-    shingles = stage(crowd.mapInArrow(list_shingles, "doc_id long, component_id long, shingle long")).frame
-    common = shingles.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("common"))
-    shared = shingles.join(common.where("common"), "shingle", "left_semi").groupBy("doc_id").count()
-
-    sized = members.join(suspects.sketches.drop("sketch"), "doc_id").join(shared, "doc_id", "left")
-    reach = F.when(in_large, F.coalesce("count", F.lit(0))).otherwise(F.col("n_shingles"))
-    bounded = sized.withColumn("reach", reach).where(100 * F.col("reach") >= settings.percent * F.col("n_shingles"))
-    smallest = bounded.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
-    return bounded.join(smallest, "bucket").where(_may_link(F.col("reach"), F.expr("n_shingles + smallest"), settings))
-
-
-def _may_link(shared: Column | int, both_sizes: Column | int, settings: NearDedup) -> Column | bool:
-    return 100 * shared >= settings.percent * (both_sizes - shared)
+    in_small = ones.join(others, "bucket").where("one_group < other_group").select("one", "other")
+    in_large = spanning_pairs(members.where(is_large), texts, settings.shingle_words, settings.percent)
+    return in_small.union(in_large).distinct()
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -195,13 +158,6 @@ def _band(batches: Iterator[pa.RecordBatch], band_registers: int) -> Iterator[pa
         yield pa.record_batch({"bucket": keys.ravel(), "doc_id": np.repeat(batch["doc_id"].to_numpy(), keys.shape[1])})
 
 
-def _list_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        sets = shingle_hashes(batch["text"], width)
-        rows = batch.select(["doc_id", "component_id"]).take(owners(np.array([len(hashes) for hashes in sets])))
-        yield rows.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
-
-
 def _promising(batches: Iterator[pa.RecordBatch], settings: NearDedup) -> Iterator[pa.RecordBatch]:
     threshold = settings.percent / 100
     for batch in batches:
@@ -220,7 +176,7 @@ def _verified(batches: Iterator[pa.RecordBatch], settings: NearDedup) -> Iterato
 
     def linked(one_text: bytes, other_text: bytes) -> bool:
         one, other = shingles(one_text), shingles(other_text)
-        return bool(one) and _may_link(len(one & other), len(one) + len(other), settings)
+        return bool(one) and is_similar(len(one & other), len(one) + len(other), settings.percent)
 
     for batch in slices(batches, "one_text"):
         texts = (batch[name].cast(pa.binary()).fill_null(b"").to_pylist() for name in ("one_text", "other_text"))

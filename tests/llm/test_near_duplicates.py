@@ -8,7 +8,7 @@ import pytest
 
 from starloom.llm import queries
 from starloom.llm.components import connected_components
-from starloom.llm.sketching import hyperminhash, near_duplicates
+from starloom.llm.sketching import hyperminhash, large_buckets, near_duplicates
 from starloom.llm.sketching.near_duplicates import NearDedup, near_duplicate_groups, without_near_duplicates
 from starloom.session import small_table
 from tests.comparing import assert_same_rows, rows_of
@@ -78,17 +78,18 @@ def test_pairs_at_the_threshold_share_a_band_and_are_estimated_without_bias(size
     assert (hyperminhash.band_keys(ones, 5) == hyperminhash.band_keys(others, 5)).any(axis=1).all()
 
 
-def test_components_of_chains_stars_and_random_links(spark):
+def test_components_of_chains_stars_and_random_links(spark, as_if_huge):
     draw, chain = random.Random(0), random.Random(1).sample(range(1000, 1300), 300)
     links = [*zip(chain, chain[1:]), *((2500, leaf) for leaf in range(2000, 3000)), (5, 5), (7, None)]
     links += [(draw.randrange(-200, 200), draw.randrange(-200, 200)) for _ in range(220)]
     expected = smallest_reachable(link for link in links if None not in link)
     found = connected_components(small_table(spark, links, "one long, other long"))
-    assert_same_rows(found, [(node, root) for node, root in expected.items() if node != root])
+    assert_same_rows(found.frame, [(node, root) for node, root in expected.items() if node != root])
 
 
 @pytest.mark.parametrize("large_bucket", [2, 1000])
-def test_groups_are_those_of_comparing_all_documents(spark, large_bucket):
+def test_groups_are_those_of_comparing_all_documents(spark, monkeypatch, large_bucket):
+    monkeypatch.setattr(large_buckets, "_TILE_SHINGLES", 1000)
     docs = tangled_corpus()
     found = near_duplicate_groups(as_documents(spark, docs), NearDedup(large_bucket=large_bucket))
     assert_same_rows(found, brute_force(docs))

@@ -73,7 +73,8 @@ def resample(
             ),
             n_eligible=F.count("gumbel_key"),
         )
-        k = math.ceil(round(keyed.totals["n_eligible"] * min(_good_share(sample) if share is None else share, 1), 6))
+        n_eligible = keyed.totals["n_eligible"]
+        k = math.ceil(round(n_eligible * min(_good_share(sample, n_eligible) if share is None else share, 1), 6))
         ranked = with_position(keyed.frame, [F.desc_nulls_last("gumbel_key"), "doc_id"], "place").frame
         return ranked.select(*keyed.frame.columns, (F.col("place") < k).alias("selected"))
 
@@ -94,9 +95,12 @@ def _label_sample(docs: DataFrame, labels: DataFrame, settings: Resampling) -> D
     return stage(in_corpus.orderBy(draw(settings.seed, "labels", "doc_id")).limit(settings.max_labels)).frame
 
 
-def _good_share(sample: DataFrame) -> float:
+def _good_share(sample: DataFrame, n_docs: int) -> float:
+    """The labels are a sample of the documents, so only the unlabelled part of them leaves any doubt."""
     n_labels, share = sample.agg(F.count("*"), F.avg(F.col("good").cast("double"))).first()
-    return share + math.sqrt(share * (1 - share) / n_labels) if n_labels else 1.0
+    if not n_labels:
+        return 1.0
+    return share + math.sqrt(share * (1 - share) * (1 / n_labels - 1 / max(n_docs, n_labels)))
 
 
 def _fit(texts: DataFrame, sample: DataFrame, settings: Resampling) -> np.ndarray:

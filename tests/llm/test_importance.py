@@ -42,7 +42,8 @@ def test_weights_are_likelihood_ratios_of_words_and_word_pairs(spark):
     assert_same_rows(result.select("doc_id", "n_features", "log_weight"), expected)
 
     ranked = [row.selected for row in result.orderBy(F.desc_nulls_last("gumbel_key")).collect()]
-    k = math.ceil((0.75 + math.sqrt(0.75 * 0.25 / 4)) * sum(bool(n_grams(text)) for text in texts))
+    with_words = sum(bool(n_grams(text)) for text in texts)
+    k = math.ceil(with_words * (0.75 + math.sqrt(0.75 * 0.25 * (1 / 4 - 1 / with_words))))
     assert ranked == [True] * k + [False] * (len(texts) - k)
 
 

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from starloom.functions.matrices import from_packed, to_packed
 from starloom.functions.randomness import draw, uniform
 from starloom.llm.arrays import owners, slices
-from starloom.llm.steps import in_steps, without_documents
+from starloom.llm.documents import texts_of, without_documents
+from starloom.llm.steps import in_steps
 from starloom.llm.words import sequence_hashes, split_words
 from starloom.operators.numbering import with_position
 from starloom.workspace import stage
@@ -63,7 +64,7 @@ def resample(
     """
 
     def compute() -> DataFrame:
-        texts, sample = docs.select("doc_id", "text"), _label_sample(docs, labels, settings)
+        texts, sample = texts_of(docs), _label_sample(docs, labels, settings)
         log_ratios = docs.sparkSession.sparkContext.broadcast(_fit(texts, sample, settings))
         weigh = partial(_weigh, log_ratios=log_ratios, bucket_bits=settings.bucket_bits)
         noise = -F.log(-F.log(F.greatest(uniform(settings.seed, "gumbel", "doc_id"), F.lit(2.0**-54))))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.randomness import draw
 from starloom.llm.apportionment import sainte_lague
-from starloom.llm.steps import whole_row
+from starloom.llm.documents import whole_row
 from starloom.llm.words import WORD_PATTERN
 from starloom.operators.numbering import with_position
 from starloom.workspace import stage

@@ -44,7 +44,9 @@ class Tape:
 
     def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         if self._file:
-            self._sink.close()
+            if not self._sink.closed:
+                self._writer.close()
+                self._sink.close()
             with self._system.open_input_stream(self._file) as source:
                 for block in pa.ipc.open_stream(source):
                     yield block["bwt"].to_numpy(), block["lcp"].to_numpy()

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.llm.arrays import list_column, offsets_of, owners, ranges, slices
-from starloom.llm.repeats.routing import OFFSET_BITS, Finder, Routing, first_position, repeated_windows
-from starloom.llm.steps import in_steps, whole_row
+from starloom.llm.documents import whole_row
+from starloom.llm.repeats.routing import Finder, Routing, first_position, repeated_windows
+from starloom.llm.steps import in_steps
 from starloom.operators.joins import for_shuffle_join
 
 _ADDED = "n_symbols long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import changes, chop, offsets_of, owners, portions, ranges, slices, whole_groups
+from starloom.llm.documents import texts_of
 from starloom.llm.repeats.symbols import Symbols
 from starloom.llm.steps import deal, in_steps
 from starloom.llm.words import sequence_hashes, sliding_minima
@@ -71,9 +72,8 @@ def first_position(text: str) -> Column:
 
 def repeated_windows(docs: DataFrame, routing: Routing, finder: Finder) -> DataFrame:
     """For each ``doc_id`` and text ``position`` with any, the sorted ``runs`` of windows that also start earlier."""
-    texts = docs.where(F.isnotnull("doc_id")).select(
-        "doc_id", first_position("text").alias("position"), F.col("text").cast("binary").alias("content")
-    )
+    content = F.col("text").cast("binary").alias("content")
+    texts = texts_of(docs).dropna().select("doc_id", first_position("text").alias("position"), content)
     routed, collapsed, n_bytes = [], [], 0
     for level, anchor in enumerate(routing.anchor_lengths(), 1):
         stretches = _stretches(texts, routing, anchor)

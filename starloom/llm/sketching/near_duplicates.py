@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from starloom.functions.matrices import from_packed, to_packed
 from starloom.llm.arrays import slices
 from starloom.llm.components import connected_components, with_component
+from starloom.llm.documents import texts_of, without_documents
 from starloom.llm.sketching.hyperminhash import N_BUCKETS, REGISTER, band_keys, estimate_jaccard, shingle_hashes, sketch
 from starloom.llm.sketching.large_buckets import is_similar, spanning_pairs
-from starloom.llm.steps import in_steps, without_documents
+from starloom.llm.steps import in_steps
 from starloom.operators.joins import attach, for_shuffle_join
 from starloom.workspace import Measured, stage
 
@@ -60,7 +61,7 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDedup = NearDedup()) ->
     """
 
     def compute() -> DataFrame:
-        texts = docs.select("doc_id", "text")
+        texts = texts_of(docs)
         schema = "doc_id long, n_shingles long, digest binary, sketch binary"
         sketches = stage(texts.mapInArrow(partial(_sketch, width=settings.shingle_words), schema)).frame
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")

@@ -5,36 +5,25 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.joins import attach
 from starloom.session import session_settings
 from starloom.settings import SHUFFLE_PARTITIONS
-from starloom.workspace import Measured, new_folder, stage, temporary_tables, write_table
+from starloom.workspace import Measured, new_folder, temporary_tables, write_table
 
-# Every step ends in a table in the shared folder, so its shuffle files are of no use once it has ended.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Every step ends in a table in the shared folder, so its shuffle files are of no use once it has ended.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def in_steps(spark: SparkSession, compute: Callable[[], DataFrame]) -> Measured:
     """Store the result of ``compute`` in the shared folder, and remove the tables that it staged on the way."""
     path = new_folder(spark, "result")
-    with temporary_tables(spark), session_settings(spark, _RELEASE_SHUFFLES):
+    with temporary_tables(spark), session_settings(spark, _STEP_SETTINGS):
         return write_table(compute(), path)
 
 
 def deal(rows: DataFrame, n_tasks: float, *keys: str) -> DataFrame:
     """Partition by ``keys`` for work that is heavy for its bytes, which adaptive execution would merge too far."""
     return rows.repartition(max(math.ceil(n_tasks), SHUFFLE_PARTITIONS.of(rows.sparkSession)), *keys)
-
-
-def without_documents(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not among ``doc_ids``."""
-    unwanted = stage(doc_ids.select("doc_id").distinct())
-    return attach(docs.select("doc_id", whole_row()), {"doc_id": unwanted}, "left_anti").select("row.*")
-
-
-def whole_row() -> Column:
-    """All columns packed into one named ``row``, where their names cannot clash with an operator's own."""
-    return F.struct("*").alias("row")

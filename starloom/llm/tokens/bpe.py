@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, slices
+from starloom.llm.documents import valid_texts_of
 from starloom.llm.tokens.automaton import TokenAutomaton, compile_merges
 from starloom.llm.tokens.splitting import WordSplitter
 
@@ -88,7 +89,7 @@ def encode(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
         for batch in slices(batches, "text"):
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": to_ids(batch["text"])})
 
-    return _valid_texts(docs).mapInArrow(encode_batches, "doc_id long, token_ids array<int>")
+    return valid_texts_of(docs).mapInArrow(encode_batches, "doc_id long, token_ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
@@ -103,7 +104,7 @@ def decode(encoded: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": to_bytes(batch["token_ids"])})
 
     lists = encoded.select("doc_id", F.col("token_ids").cast("array<int>"))
-    return _valid_texts(lists.mapInArrow(decode_batches, "doc_id long, text binary"))
+    return valid_texts_of(lists.mapInArrow(decode_batches, "doc_id long, text binary"))
 
 
 def round_trip(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
@@ -118,11 +119,7 @@ def round_trip(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
             yield pa.record_batch(columns, ["doc_id", "token_ids", "decoded", "lossless"])
 
     schema = "doc_id long, token_ids array<int>, decoded string, lossless boolean"
-    return _valid_texts(docs).mapInArrow(both_ways, schema)
-
-
-def _valid_texts(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text"))
+    return valid_texts_of(docs).mapInArrow(both_ways, schema)
 
 
 def _bytes_by_stand_in() -> dict[str, int]:

@@ -19,9 +19,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.llm.arrays import offsets_of, slices
+from starloom.llm.documents import valid_texts_of
 
 WORD_START = "▁"
 
@@ -55,7 +55,7 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     A null or empty text has no tokens and scores 0. Bytes that are not UTF-8 count as U+FFFD. Rows are independent,
     so null and repeated ids pass through. Other columns are ignored.
     """
-    texts = docs.select("doc_id", F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
+    texts = valid_texts_of(docs)
     return texts.mapInArrow(partial(_count_batches, vocabulary=vocabulary), "doc_id long, n_tokens long, score double")
 
 

@@ -23,16 +23,15 @@ def with_position(frame: DataFrame, order: Sequence[str | Column], name: str, st
     Each range of the sorted table numbers its own rows and adds the sizes of the ranges before it. The checkpoint
     fixes the sampled range boundaries, which a recomputation could otherwise move.
     """
-    partition, row = F.shiftright("_serial", _ROW_BITS), F.col("_serial").bitwiseAND(2**_ROW_BITS - 1)
-    ranges = checkpoint(
-        frame.orderBy(*order).withColumn("_serial", F.monotonically_increasing_id()), last_range=F.max(partition)
-    )
-    offset = F.lit(start)
-    if last_range := ranges.totals["last_range"]:
-        sizes = dict(ranges.frame.groupBy(partition).count().collect())
-        offsets = accumulate((sizes.get(number, 0) for number in range(last_range)), initial=start)
-        offset = F.get(F.expr(f"array({', '.join(f'{value}L' for value in offsets)})"), partition.cast("int"))
-    return ranges.select(*frame.columns, (offset + row).alias(name))
+    ranges, _, offset = _in_ranges(frame, order, F.count("*"))
+    return ranges.select(*frame.columns, (start + offset + F.col("_serial").bitwiseAND(2**_ROW_BITS - 1)).alias(name))
+
+
+def with_running_sum(frame: DataFrame, order: Sequence[str | Column], value: str, name: str) -> DataFrame:
+    """Add the sum of the integer ``value`` up to and including each row, by ranges as in :func:`with_position`."""
+    ranges, partition, offset = _in_ranges(frame, order, F.sum(value))
+    in_range = F.sum(value).over(Window.partitionBy(partition).orderBy("_serial"))
+    return ranges.frame.select(*frame.columns, (offset + in_range).alias(name))
 
 
 def with_rank_in_group(frame: DataFrame, group: str, order: Sequence[str | Column], name: str) -> DataFrame:
@@ -100,3 +99,16 @@ def with_chunks(frame: DataFrame, order: Sequence[str | Column], n_chunks: int)
     return numbered.select("*", F.expr(chunk).cast("int").alias("chunk")).select(
         "*", F.expr(f"pos - chunk * {short}L - least(chunk, {n_long})").alias("chunk_pos")
     )
+
+
+def _in_ranges(frame: DataFrame, order: Sequence[str | Column], total: Column) -> tuple[Measured, Column, Column]:
+    """The sorted table with a ``_serial``, each row's range, and the aggregate ``total`` over all earlier ranges."""
+    partition = F.shiftright("_serial", _ROW_BITS)
+    ranges = checkpoint(
+        frame.orderBy(*order).withColumn("_serial", F.monotonically_increasing_id()), last_range=F.max(partition)
+    )
+    last_range = ranges.totals["last_range"] or 0
+    totals = dict(ranges.frame.groupBy(partition).agg(total).collect()) if last_range else {}
+    offsets = accumulate((totals.get(number, 0) for number in range(last_range)), initial=0)
+    by_range = F.expr(f"array({', '.join(f'{value}L' for value in offsets)})")
+    return ranges, partition, F.get(by_range, partition.cast("int"))

@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starloom.operators.numbering import first_rows, nth_smallest, with_chunks, with_position, with_rank_in_group
+from starloom.operators.numbering import (
+    first_rows,
+    nth_smallest,
+    with_chunks,
+    with_position,
+    with_rank_in_group,
+    with_running_sum,
+)
 from starloom.session import small_table
 from tests.comparing import assert_same_rows, rows_of
 
@@ -43,3 +50,8 @@ def test_nth_smallest_copes_with_extremes_clusters_and_repeats(spark):
 def test_first_rows_stop_at_the_limit(spark):
     rows = spark.range(-30, 3000, 3).repartition(4)
     assert_same_rows(first_rows(rows, "id", 25), [(3 * pos - 30, pos) for pos in range(25)])
+
+
+def test_running_sums_go_on_from_one_range_to_the_next(spark, either_size):
+    summed = with_running_sum(spark.range(1000).repartition(5), ["id"], "id", "total")
+    assert_same_rows(summed, [(value, value * (value + 1) // 2) for value in range(1000)])

@@ -18,22 +18,22 @@ def connected_components(links: DataFrame) -> Measured:
     meets its links only in partial aggregations and salted joins.
     """
     ends = links.toDF("one", "other").where("one != other")
-    edges = stage(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS parent").distinct())
-    unsettled = edges.rows
-    while unsettled:
-        current = edges.frame.where("node != parent").select("node", "parent")
-        hooks = stage(current.groupBy("node").agg(F.min("parent").alias("hook")))
+    edges = stage(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS parent")).frame
+    while True:
+        hooks = stage(edges.groupBy("node").agg(F.min("parent").alias("hook")))
         of_parents = hooks.select(F.col("node").alias("parent"), F.col("hook").alias("parents_hook"))
-        hooked = attach(current, {"node": hooks, "parent": of_parents}, "left")
-        moved = hooked.withColumn("above", F.coalesce("parents_hook", "parent")).selectExpr(
-            "if(parent = hook, node, greatest(hook, above)) AS node",
-            "least(hook, above) AS parent",
-            "parent != hook OR parent != above AS moved",
+        hooked = attach(edges, {"node": hooks, "parent": of_parents}, "left")
+        moved = stage(
+            hooked.withColumn("above", F.coalesce("parents_hook", "parent")).selectExpr(
+                "if(parent = hook, node, greatest(hook, above)) AS node",
+                "least(hook, above) AS parent",
+                "parent != hook OR parent != above AS moved",
+            ),
+            n_moved=F.count_if("moved"),
         )
-        merged = moved.groupBy("node", "parent").agg(F.max("moved").alias("moved"))
-        edges = stage(merged, n_moved=F.count_if("moved"))
-        unsettled = edges.totals["n_moved"]
-    return edges.select("node", F.col("parent").alias("component_id"))
+        if not moved.totals["n_moved"]:
+            return hooks.select("node", F.col("hook").alias("component_id"))
+        edges = moved.frame.where("node != parent").drop("moved")
 
 
 def with_component(rows: DataFrame, key: str, components: Measured) -> DataFrame:

@@ -35,8 +35,8 @@ class SuffixDedup:
     """
 
     min_bytes: int = 100
-    collection_bytes: int = 2**18
-    buffer_bytes: int = 2**18
+    collection_bytes: int = 2**19
+    buffer_bytes: int = 2**17
     crowd: int = 2**15
 
 

@@ -14,6 +14,8 @@ from starloom.workspace import Measured, new_folder, temporary_tables, write_tab
 _STEP_SETTINGS = {
     # Every step ends in a table in the shared folder, so its shuffle files are of no use once it has ended.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work through texts in small slices, so larger batches would only cost memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 

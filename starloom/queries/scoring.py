@@ -87,7 +87,8 @@ def save_and_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "model")
     save_model(model_from_tables(spark, data_dir), folder)
     types = {"max_users": "bigint", "max_items": "bigint", "num_emb": "int", "dropout_p": "double"}
-    metadata = {name: F.lit(value).cast(types[name]) for name, value in asdict(read_metadata(spark, folder)).items()}
+    stored = asdict(read_metadata(spark, folder))
+    metadata = {name: F.lit(stored[name]).cast(kind) for name, kind in types.items()}
     return probe_scores(load_model(spark, folder)).withColumns(metadata)
 
 

@@ -76,5 +76,5 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
     """No rows anywhere, except for the two dense layers that every model has."""
-    layers = awkward_shop.tables()["dense_layers"]
-    return awkward_shop.write({"dense_layers": layers}, tmp_path_factory.mktemp("empty"))
+    layers = {name: rows for name, rows in awkward_shop.tables().items() if name.endswith("dense_layers")}
+    return awkward_shop.write(layers, tmp_path_factory.mktemp("empty"))

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators.profiling import exploration_report
 from starloom.operators.review_lines import faulty_lines, parse_reviews
 from starloom.schemas import RATING_COLUMNS
-from starloom.sources.review_files import read_lines, read_reviews
+from starloom.sources.review_files import read_lines, scan_reviews
 from starloom.sources.versions import publish
 from starloom.workspace import checkpoint, stage
 
 
 def ingest(spark: SparkSession, input_dir: str, table_dir: str) -> DataFrame:
     """Publish the reviews of all files as one typed table, numbered in file order."""
-    return publish(read_reviews(spark, input_dir), table_dir)
+    return publish(scan_reviews(spark, input_dir), table_dir)
 
 
 def explore(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -16,10 +16,10 @@ from starloom.functions.tsv import split_fields, typed_field
 from starloom.plans.ingest import ingest, report_faults
 from starloom.schemas import TABLES
 from starloom.session import session_settings, small_table
-from starloom.sources.review_files import read_lines, read_reviews, write_review_files
+from starloom.sources.review_files import read_lines, read_reviews, scan_reviews, write_review_files
 from starloom.sources.tables import read_table
 from starloom.sources.versions import read_published
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, recorded_plans, rows_of
 from tests.conftest import AS_IF_HUGE
 
 
@@ -97,6 +97,7 @@ def test_a_long_file_reads_the_same_whole_stored_in_pieces_or_cut_while_reading(
         for folder in (pieces, whole):
             assert_same_rows(read_lines(spark, folder).select(*lines.columns), rows_of(lines))
             assert_same_rows(read_reviews(spark, folder), expected)
+            assert_same_rows(scan_reviews(spark, folder), expected)
         tasks = read_lines(spark, whole).where("file_name = 'b.tsv.gz'").select(F.spark_partition_id())
         assert tasks.distinct().count() > 1
 
@@ -108,8 +109,18 @@ def test_an_unzipped_file_of_several_blocks_keeps_its_order_and_line_numbers(spa
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         numbered = read_lines(spark, str(tmp_path)).select("line_no", "line_text")
         assert_same_rows(numbered, [*enumerate(lines, 1), (1, "header"), (2, "US\t1000")])
-        reviews = read_reviews(spark, str(tmp_path)).select("row_id", "customer_id")
-        assert_same_rows(reviews, [(number, number) for number in range(1001)])
+        for read in (read_reviews, scan_reviews):
+            reviews = read(spark, str(tmp_path)).select("row_id", "customer_id")
+            assert_same_rows(reviews, [(number, number) for number in range(1001)])
+
+
+def test_ingest_writes_once_and_counts_quoted_tabs_as_parsing_does(spark, tmp_path):
+    tabs = "\t" * 20
+    write_gzip(tmp_path / "files/a.tsv.gz", "", f'US\t0\t"{tabs}"', f'US\t9\tx"{tabs}"', f'US\t1\t"{tabs}', "US\t2")
+    with recorded_plans(spark) as plans:
+        table = ingest(spark, str(tmp_path / "files"), str(tmp_path / "table"))
+    assert_same_rows(table.select("row_id", "customer_id"), [(0, 0), (1, 1), (2, 2)])
+    assert sum("InsertIntoHadoopFsRelationCommand" in plan for plan in plans) == 1
 
 
 def test_a_rerun_replaces_the_table(spark, tmp_path):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.schemas import RATING_COLUMNS, SIDES, TABLES, Side
+from starloom.workspace import spread
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,7 +24,7 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring requests, once per ``request_id``. A retry is an exact copy."""
-    return read_table(spark, data_dir, "scoring_requests").distinct()
+    return spread(read_table(spark, data_dir, "scoring_requests"), "request_id").dropDuplicates(["request_id"])
 
 
 def read_saved_dictionaries(spark: SparkSession, data_dir: str) -> dict[Side, DataFrame]:

@@ -34,7 +34,12 @@ def encode_ids(rows: DataFrame, dictionaries: Mapping[Side, Measured], how: str
 
 def customer_at(reviews: DataFrame, user_idx: int) -> int | None:
     """The customer to whom :func:`build_dictionary` would give a small index, found without numbering the others."""
-    leaders = top_rows(review_counts(reviews, USER), [F.desc("review_count"), USER.id], user_idx + 1)
+    return customer_by_count(review_counts(reviews, USER), user_idx)
+
+
+def customer_by_count(counts: DataFrame, user_idx: int) -> int | None:
+    """:func:`customer_at`, from each customer's ``review_count``."""
+    leaders = top_rows(counts, [F.desc("review_count"), USER.id], user_idx + 1)
     found = leaders.where(F.col("rank") == user_idx + 1).first()
     return found and found[USER.id]
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from starloom.model.storage import model_from_tables
 from starloom.operators import recommending
 from starloom.operators.cold_start import recommend_for_newcomers
-from starloom.operators.dictionaries import customer_at
-from starloom.operators.histories import last_titles, with_titles
+from starloom.operators.dictionaries import customer_by_count
+from starloom.operators.histories import counts_and_titles, last_titles, with_titles
 from starloom.operators.long_tail import FOR_CATALOG, filter_long_tail
 from starloom.queries.evaluating import EXAMPLE_USER
 from starloom.queries.shared_sql import ALL_SCORES, LATER_TOWERS, TOWERS, kept_sql, scored_sql, titles_sql
@@ -29,10 +29,11 @@ FROM scored"""
 def rank_catalog_for_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every common product, titled and ranked from most to least recommended, for the eighth most active customer."""
     kept = filter_long_tail(read_ratings(spark, data_dir, "product_title"), FOR_CATALOG)
-    customer_id, model = side_by_side(
-        spark, lambda: customer_at(kept, EXAMPLE_USER), lambda: model_from_tables(spark, data_dir)
+    (counts, titles), model = side_by_side(
+        spark, lambda: counts_and_titles(kept), lambda: model_from_tables(spark, data_dir)
     )
-    return recommending.rank_products(model, customer_id, last_titles(kept).where(F.lit(customer_id is not None)))
+    customer_id = customer_by_count(counts, EXAMPLE_USER)
+    return recommending.rank_products(model, customer_id, titles.where(F.lit(customer_id is not None)))
 
 
 RECOMMEND_FOR_ALL_CUSTOMERS_SQL = f"""

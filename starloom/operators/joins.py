@@ -33,19 +33,33 @@ def attach(rows: DataFrame, lookups: Mapping[str, Measured], how: str = "inner")
     retries; ``rows`` should hold only the columns that are needed, among them one that tells repeats apart.
     """
     shuffled = [key for key, lookup in lookups.items() if not can_broadcast(lookup)]
-    joined = rows
-    for key, salts in _salts_of_hot_keys(rows, shuffled).items():
-        lookup = for_shuffle_join(lookups[key])
-        if salts:
-            joined = _salted_join(joined, lookup, key, how, salts, _row_hash(rows))
-        else:
-            joined = joined.join(lookup, key, how)
+    hot_keys, joined = HotKeys(rows, shuffled), rows
+    for key in shuffled:
+        joined = hot_keys.join(joined, for_shuffle_join(lookups[key]), key, how)
     for key, lookup in lookups.items():
         if key not in shuffled:
             joined = joined.join(F.broadcast(lookup.frame), key, how)
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
 
 
+def balanced_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """The inner join of stored ``rows`` with a lookup of any size, with the rows of each hot key dealt out."""
+    return HotKeys(rows, [key]).join(rows, lookup, key)
+
+
+class HotKeys:
+    """The values that hold very many of ``rows`` in each of ``columns``. One sample serves any number of joins."""
+
+    def __init__(self, rows: DataFrame, columns: list[str]):
+        self._rows, self._salts = rows, _salts_of_hot_keys(rows, columns)
+
+    def join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join ``lookup`` to the sampled rows, which may since have been filtered or have gained columns."""
+        if not self._salts[key]:
+            return rows.join(lookup, key, how)
+        return _salted_join(rows, lookup, key, how, self._salts[key], _row_hash(self._rows))
+
+
 def rows_of_keys(table: DataFrame, key: str, keys: Measured) -> DataFrame:
     """The rows of a large stored table whose ``key`` is among the distinct ``keys``, without shuffling that table.
 

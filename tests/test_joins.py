@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import attach, can_broadcast
+from starloom.operators.joins import attach, balanced_join, can_broadcast
 from starloom.session import session_settings
 from starloom.settings import BROADCAST_BYTES
 from starloom.workspace import checkpoint
@@ -36,6 +36,14 @@ def test_no_task_gets_a_whole_hot_key(rows, lookup, as_if_huge):
     assert max(row.n for row in sizes.agg(F.count("*").alias("n"), F.max("value")).collect()) < 6000 / 4
 
 
+def test_a_balanced_join_spreads_a_hot_binary_key(rows, lookup, as_if_huge):
+    left, right = (table.withColumn("key", F.expr("binary(string(key))")) for table in (rows, lookup.frame))
+    joined = balanced_join(left, right, "key")
+    assert_same_rows(joined, rows_of(left.join(right, "key")))
+    placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in placed if row.value == "49"}) >= 6
+
+
 def test_broadcasting_goes_by_bytes_and_not_by_rows(spark):
     def table(value: str):
         return checkpoint(spark.range(10).selectExpr("id", f"{value} AS value"))

@@ -56,9 +56,9 @@ class Versions:
         path = self.add(lambda path: written.append(write_table(frame, path, **totals)), number)
         return written[0] if written else measure(self.spark.read.schema(frame.schema).parquet(path), **totals)
 
-    def discard_own(self, before: int) -> None:
-        """Remove the versions below ``before`` that this very object added. Those of other runs always stay."""
-        for number in [number for number in self._made if number < before]:
+    def discard_own(self, before: int, since: int = 0) -> None:
+        """Remove the versions in that range that this very object added. Those of other runs always stay."""
+        for number in [number for number in self._made if since <= number < before]:
             self._made.pop(number).discard()
 
 
@@ -87,6 +87,49 @@ class AppendTable:
         return self._versions.spark.read.schema(self._schema).parquet(*self._versions.paths().values())
 
 
+class KeyedLog:
+    """Like :class:`AppendTable`, for rows that a long-running stream looks up by ``key``.
+
+    Every ``fan_in`` steps are merged into one table sorted by the key, every ``fan_in`` of those into a larger one,
+    and so on. After n steps a lookup opens O(log n) tables, and a row has been rewritten O(log n) times.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str, fan_in: int = 16):
+        if fan_in < 2:
+            raise ValueError("A merge takes at least two steps.")
+        self._spark, self._schema, self._key, self._fan_in = spark, schema, key, fan_in
+        self._steps, self._merged = Versions(spark, folder), Versions(spark, f"{folder}/merged")
+
+    def append(self, rows: DataFrame, step: int) -> None:
+        self._steps.add(rows.sortWithinPartitions(self._key).write.parquet, step)
+
+    def read(self, since: int = 0) -> DataFrame:
+        """The rows of all steps, or of those from ``since`` on, which must not lie within a merged table."""
+        covered: dict[str, range] = {}
+        for end, path in reversed(self._merged.paths().items()):
+            if end > since and not any(end - 1 in steps for steps in covered.values()):
+                covered[path] = self._merged_at(end)
+        single = (
+            path
+            for step, path in self._steps.paths().items()
+            if step >= since and not any(step in steps for steps in covered.values())
+        )
+        return self._spark.read.schema(self._schema).parquet(*covered, *single)
+
+    def merge_before(self, step: int) -> None:
+        """Merge earlier steps if that is due. Call it as each step begins, while nothing reads the table."""
+        if len(due := self._merged_at(step)) > 1:
+            self._merged.add(lambda path: self.read(since=due.start).orderBy(self._key).write.parquet(path), step)
+            self._steps.discard_own(before=step, since=due.start)
+            self._merged.discard_own(before=step, since=due.start + 1)
+
+    def _merged_at(self, step: int) -> range:
+        span = 1
+        while step and step % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        return range(step - span, step)
+
+
 class UpsertTable:
     """A table with one row per non-null ``key``, of which each step writes only the rows that it changes.
 

@@ -11,7 +11,7 @@ from starloom.operators.long_tail import FOR_CATALOG, Thresholds
 from starloom.operators.profiling import review_counts
 from starloom.schemas import SIDES, Side
 from starloom.session import for_both_sides, side_by_side
-from starloom.sources.versions import AppendTable
+from starloom.sources.versions import AppendTable, KeyedLog
 from starloom.streaming.running import CATCH_UP, DELIVERY, Trigger, first_deliveries, start_batches
 from starloom.workspace import Measured, checkpoint, stage
 
@@ -20,14 +20,18 @@ class LongTailGate:
     """Passes a delivery on, once, as soon as its customer and its product have enough reviews.
 
     A delivery waits first for its customer and then for its product, in one table for each. Counts only grow, so an id
-    reaches its threshold in one batch, and only that batch looks up the deliveries that waited for it. All tables are
-    only appended to, in files sorted by id. Step 0 stores the counts of the history, and batch ``n`` is step ``n + 1``.
+    reaches its threshold in one batch, and only that batch looks up the deliveries that waited for it. A batch only
+    appends, in files sorted by id, and the small files of every ``merge_steps`` steps are merged. Step 0 stores the
+    counts of the history, and batch ``n`` is step ``n + 1``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds = FOR_CATALOG):
+    def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds = FOR_CATALOG, merge_steps: int = 16):
         self._spark, self._folder, self._thresholds = spark, folder, thresholds
-        self._counts = {side: self._counts_table(side) for side in SIDES}
-        self._held = {side: AppendTable(spark, f"{folder}/held/{side.noun}", DELIVERY) for side in SIDES}
+        self._counts, self._held = {}, {}
+        for side in SIDES:
+            counts = f"{side.id} {side.id_type}, review_count bigint, step bigint"
+            self._counts[side] = KeyedLog(spark, f"{folder}/{side.noun}_counts", counts, side.id, merge_steps)
+            self._held[side] = KeyedLog(spark, f"{folder}/held/{side.noun}", DELIVERY, side.id, merge_steps)
         self._passed = AppendTable(spark, f"{folder}/passed", DELIVERY)
 
     def start(self, history: DataFrame, feed: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
@@ -41,6 +45,8 @@ class LongTailGate:
 
     def _admit(self, deliveries: DataFrame, batch: int) -> None:
         step = batch + 1
+        for table in (*self._counts.values(), *self._held.values()):
+            table.merge_before(step)
         crossed = for_both_sides(self._spark, lambda side: self._count(deliveries, side, step))
         moving = deliveries.dropna(subset=[side.id for side in SIDES])
         for side in SIDES:
@@ -69,15 +75,10 @@ class LongTailGate:
         released = rows_of_keys(self._held[side].read(), side.id, crossed)
         _, moving = side_by_side(
             self._spark,
-            lambda: self._held[side].append(attach(arriving, ready, "left_anti").sortWithinPartitions(side.id), step),
+            lambda: self._held[side].append(attach(arriving, ready, "left_anti"), step),
             lambda: stage(attach(arriving, ready, "left_semi").unionByName(released)).frame,
         )
         return moving
 
     def _add_counts(self, counts: DataFrame, side: Side, step: int) -> None:
-        rows = counts.selectExpr(side.id, "review_count", f"{step}L AS step")
-        self._counts[side].append(rows.sortWithinPartitions(side.id), step)
-
-    def _counts_table(self, side: Side) -> AppendTable:
-        schema = f"{side.id} {side.id_type}, review_count bigint, step bigint"
-        return AppendTable(self._spark, f"{self._folder}/{side.noun}_counts", schema)
+        self._counts[side].append(counts.selectExpr(side.id, "review_count", f"{step}L AS step"), step)

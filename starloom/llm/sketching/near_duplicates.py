@@ -29,7 +29,7 @@ from starloom.llm.documents import texts_of, without_documents
 from starloom.llm.sketching.hyperminhash import N_BUCKETS, REGISTER, band_keys, estimate_jaccard, shingle_hashes, sketch
 from starloom.llm.sketching.large_buckets import is_similar, spanning_pairs
 from starloom.llm.steps import in_steps
-from starloom.operators.joins import attach, for_shuffle_join
+from starloom.operators.joins import HotKeys, attach, balanced_join, for_shuffle_join
 from starloom.workspace import Measured, stage
 
 _SKETCH_BYTES = 2**22
@@ -66,7 +66,8 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDedup = NearDedup()) ->
         sketches = stage(texts.mapInArrow(partial(_sketch, width=settings.shingle_words), schema)).frame
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
         firsts = stage(linkable.groupBy("digest", "n_shingles", "sketch").agg(F.min("doc_id").alias("doc_id"))).frame
-        copies = linkable.selectExpr("digest", "doc_id AS copy").join(firsts, "digest").select("copy", "doc_id")
+        digests = linkable.selectExpr("digest", "doc_id AS copy")
+        copies = balanced_join(digests, firsts.select("digest", "doc_id"), "digest").select("copy", "doc_id")
 
         members = _shared_buckets(firsts, settings)
         centrality = stage(members.groupBy("doc_id").agg(F.sum("bucket_size").alias("centrality")))
@@ -102,10 +103,16 @@ class _Suspects:
         return _Suspects(*(stage(table.join(wanted, "doc_id", "left_semi")).frame for table in tables), settings)
 
     def links(self, pairs: DataFrame) -> DataFrame:
-        """Those of the pairs ``one`` and ``other`` whose full shingle sets are similar enough."""
+        """Those of the pairs ``one`` and ``other`` whose full shingle sets are similar enough.
+
+        The centre of a huge group is in a pair with every member, so its pairs are dealt out over many tasks.
+        """
+        pairs = stage(pairs).frame
+        centres = HotKeys(pairs, ["other", "one"])
         for table, test in ((self.sketches, _promising), (self.texts, _verified)):
             for side in ("other", "one"):
-                pairs = pairs.join(table.toDF(side, *(f"{side}_{name}" for name in table.columns[1:])), side)
+                lookup = table.toDF(side, *(f"{side}_{name}" for name in table.columns[1:]))
+                pairs = centres.join(pairs, lookup, side)
             pairs = pairs.mapInArrow(partial(test, settings=self.settings), "one long, other long")
         return pairs
 

@@ -30,7 +30,7 @@ from starloom.llm.documents import texts_of
 from starloom.llm.repeats.symbols import Symbols
 from starloom.llm.steps import deal, in_steps
 from starloom.llm.words import sequence_hashes, sliding_minima
-from starloom.operators.joins import for_shuffle_join
+from starloom.operators.joins import balanced_join, for_shuffle_join
 from starloom.workspace import Measured, stage
 
 # The low bits of a position count symbols within a text.
@@ -143,7 +143,7 @@ def _shared_runs(texts: DataFrame, routing: Routing, anchor: int) -> DataFrame:
         .where("shared")
         .selectExpr("anchor", "if(crowded, anchor, region) AS shard", "crowded")
     )
-    return runs.join(for_shuffle_join(shared), "anchor").drop("anchor", "recurs")
+    return balanced_join(runs, for_shuffle_join(shared), "anchor").drop("anchor", "recurs")
 
 
 def _anchor_runs(batches: Iterator[pa.RecordBatch], routing: Routing, anchor: int) -> Iterator[pa.RecordBatch]:

@@ -30,6 +30,7 @@ from starloom.llm.vectors.geometry import pair_products, rescaled, unit_vectors
 from starloom.llm.vectors.graph import NONE, build_graph, range_search
 from starloom.llm.vectors.shards import overlapping_shards
 from starloom.llm.vectors.tables import bounded_sample, is_usable, one_row_per_id, resized
+from starloom.operators.joins import balanced_join
 from starloom.workspace import Measured, checkpoint, stage
 
 # The search runs in single precision, so it takes in pairs that fall this far short.
@@ -90,7 +91,7 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: GraphDedup = GraphDe
 
         linked = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links")).join(distinct.frame, "vec_id")
         by_vector = with_component(linked, "vec_id", connected_components(found.select("vec_id", "root")))
-        by_id = usable.join(by_vector.drop("vec_id"), ["cell", "embedding"])
+        by_id = _for_every_copy(usable, by_vector)
         every_id, component = rows.frame.select("vec_id").join(by_id, "vec_id", "left"), F.nvl("component_id", "vec_id")
         return every_id.select(
             "vec_id",
@@ -103,6 +104,13 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: GraphDedup = GraphDe
     return in_steps(embeddings.sparkSession, compute).frame
 
 
+def _for_every_copy(rows: DataFrame, by_vector: DataFrame) -> DataFrame:
+    """Give each row the result of its vector. The rows of a very common one are dealt out by its hash."""
+    key, vector = F.xxhash64("cell", "embedding").alias("key"), F.struct("cell", "embedding")
+    results = by_vector.select(key, vector.alias("original"), "n_links", "copies", "component_id")
+    return balanced_join(rows.select(key, "vec_id", vector.alias("copy")), results, "key").where("copy = original")
+
+
 def _audited_search(vectors: Measured, width: int, settings: GraphDedup) -> tuple[DataFrame, float | None]:
     sample = bounded_sample(vectors, settings.audit_size, settings.seed, "audit")
     shared_sample = vectors.frame.sparkSession.sparkContext.broadcast(sample)

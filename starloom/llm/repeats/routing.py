@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import changes, chop, offsets_of, owners, portions, ranges, slices, whole_groups
 from starloom.llm.documents import texts_of
 from starloom.llm.repeats.symbols import Symbols
+from starloom.llm.sieve import sift
 from starloom.llm.steps import deal, in_steps
 from starloom.llm.words import sequence_hashes, sliding_minima
-from starloom.operators.joins import balanced_join, for_shuffle_join
+from starloom.operators.joins import HotKeys, for_shuffle_join
 from starloom.workspace import Measured, stage
 
 # The low bits of a position count symbols within a text.
@@ -64,6 +65,10 @@ class Routing:
     def anchor_lengths(self) -> list[int]:
         return sorted({-(-self.window // 3), -(-self.window * 5 // 6), self.window})
 
+    def sees_all_text(self, anchor: int) -> bool:
+        """Most of the shortest anchors occur once. Longer ones come from crowded text, most of which is shared."""
+        return anchor == self.anchor_lengths()[0]
+
 
 def first_position(text: str) -> Column:
     """The position of a text's first symbol. Its high bits tell different texts with the same ``doc_id`` apart."""
@@ -143,7 +148,10 @@ def _shared_runs(texts: DataFrame, routing: Routing, anchor: int) -> DataFrame:
         .where("shared")
         .selectExpr("anchor", "if(crowded, anchor, region) AS shard", "crowded")
     )
-    return balanced_join(runs, for_shuffle_join(shared), "anchor").drop("anchor", "recurs")
+    hot_anchors = HotKeys(runs, ["anchor"])
+    if routing.sees_all_text(anchor):
+        runs, _ = sift(runs, shared.frame, "anchor", shared.rows)
+    return hot_anchors.join(runs, shared, "anchor").drop("anchor", "recurs")
 
 
 def _anchor_runs(batches: Iterator[pa.RecordBatch], routing: Routing, anchor: int) -> Iterator[pa.RecordBatch]:

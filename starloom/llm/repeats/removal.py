@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from starloom.llm.arrays import list_column, offsets_of, owners, ranges, slices
 from starloom.llm.documents import whole_row
 from starloom.llm.repeats.routing import Finder, Routing, first_position, repeated_windows
+from starloom.llm.sieve import sift
 from starloom.llm.steps import in_steps
 from starloom.operators.joins import for_shuffle_join
 
@@ -29,14 +30,16 @@ def remove_repeats(
     Spans are maximal, count symbols from 0 and exclude their end. With ``whole_characters``, a span of bytes that would
     cut a character takes all of it. ``new_finder`` is called once the job's temporary folder exists.
     """
-    runs = for_shuffle_join(in_steps(docs.sparkSession, lambda: repeated_windows(docs, routing, new_finder())))
+    runs = in_steps(docs.sparkSession, lambda: repeated_windows(docs, routing, new_finder()))
     texts = docs.select(
         "doc_id",
         first_position("text").alias("position"),
         F.col("text").cast("binary").alias("content"),
         whole_row().dropFields("text").alias("row"),
     )
-    marked = texts.join(runs, ["doc_id", "position"], "left").select("row", "content", "runs")
+    suspect, clean = sift(texts, runs.frame, "doc_id", runs.rows)
+    joined = suspect.join(for_shuffle_join(runs), ["doc_id", "position"], "left")
+    marked = joined.unionByName(clean, allowMissingColumns=True).select("row", "content", "runs")
     schema = StructType([marked.schema["row"], *StructType.fromDDL(_ADDED)])
     return marked.mapInArrow(partial(_remove, routing=routing, whole_characters=whole_characters), schema)
 

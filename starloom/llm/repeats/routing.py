@@ -123,7 +123,10 @@ def _unpacked(run: Column) -> Column:
 def _stretches(texts: DataFrame, routing: Routing, anchor: int) -> Measured:
     """The parts of ``texts`` whose windows have a shared anchor of this length, each with its shard."""
     texts = texts.select("doc_id", "position", "content")
-    marks = in_steps(texts.sparkSession, partial(_shared_runs, texts, routing, anchor))
+    shared_runs = partial(_shared_runs, texts, routing, anchor)
+    marks = in_steps(texts.sparkSession, shared_runs, n_docs=F.approx_count_distinct("doc_id"))
+    if routing.sees_all_text(anchor):
+        texts, _ = sift(texts, marks.frame, "doc_id", marks.totals["n_docs"])
     by_text = (
         marks.frame.repartition("doc_id", "position")
         .groupBy("doc_id", "position")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from starloom.llm.repeats.phrases import remove_repeated_phrases
 from starloom.llm.repeats.suffixes import remove_repeated_bytes
 from starloom.llm.sieve import sift
 from starloom.session import session_settings
@@ -30,3 +31,12 @@ def test_unique_anchors_are_shuffled_once_and_a_common_one_causes_no_sort(spark)
         remove_repeated_bytes(docs)
     *_, second, largest = sorted(n_rows for n_rows, _ in shuffles)
     assert second < largest / 3
+
+
+def test_documents_without_a_repeat_are_not_shuffled(spark):
+    texts = [prose(n % 290, 200, 10**9) for n in range(300)]
+    with session_settings(spark, NO_BROADCAST_JOINS):
+        found = remove_repeated_phrases(as_documents(spark, enumerate(texts)))
+        with recorded_shuffles(spark) as shuffles:
+            assert_same_rows(found.select("doc_id", "n_removed"), [(n, 200 * (n >= 290)) for n in range(300)])
+    assert sum(n_bytes for _, n_bytes in shuffles) < sum(map(len, texts)) / 3

@@ -6,14 +6,19 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.operators.preparing import prepare_training
-from starloom.session import session_settings
-from starloom.settings import WAVE_BYTES
+from starloom.search.exact import top_matches
+from starloom.session import session_settings, small_table
+from starloom.settings import BROADCAST_BYTES, WAVE_BYTES
 from starloom.training.fitting import fit
 from starloom.training.hyperparameters import Hyperparameters
-from starloom.workspace import new_folder, temporary_tables
-from tests.comparing import recorded_shuffles
+from starloom.training.low_rank import fit_factors
+from starloom.training.parameter_table import Encoding
+from starloom.training.shards import ShardedExamples
+from starloom.workspace import checkpoint, new_folder, temporary_tables
+from tests.comparing import assert_same_rows, recorded_plans, recorded_shuffles, rows_of
 from tests.plain_model import parameters_of
 
 ONE_EPOCH = Hyperparameters(epochs=1, start_sweeps=0, magnitude=3, shards=16)
@@ -48,3 +53,23 @@ def test_training_in_waves_has_smaller_shuffles_and_the_same_model(spark, data):
         assert "changes" not in scratch_tables(spark)
     assert in_waves.test_mse == pytest.approx(at_once.test_mse, rel=1e-12)
     assert max(n_bytes for _, n_bytes in small) < max(n_bytes for _, n_bytes in large) / 2
+
+
+def test_only_the_last_table_of_starting_factors_is_kept(spark, data):
+    examples = data.examples.withColumn("part", F.lit(0))
+    with temporary_tables(spark), ShardedExamples(examples, Encoding(8, "float32")) as shards:
+        checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+        before = set(checkpoints.iterdir())
+        assert fit_factors(shards, rank=4, sweeps=2, seed=0).count() == 700
+        assert scratch_tables(spark) == ["examples", "factors"] and set(checkpoints.iterdir()) <= before
+
+
+def test_searching_in_waves_finds_the_same_matches(spark):
+    vectors = list(enumerate(np.random.default_rng(0).random((300, 4)).tolist()))
+    queries = small_table(spark, vectors, "query_id bigint, vector array<double>")
+    catalog = checkpoint(queries.selectExpr("string(query_id) AS product_id", "reverse(vector) AS vector"))
+    expected = rows_of(top_matches(queries, catalog, 4, 3))
+    with session_settings(spark, {BROADCAST_BYTES.name: "0"}), waves_of(spark, 12_000), recorded_plans(spark) as plans:
+        found = top_matches(queries, catalog, 4, 3)
+    assert_same_rows(found, expected)
+    assert sum("FlatMapCoGroupsInArrow" in plan for plan in plans) == 3

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from starloom.training.hyperparameters import Hyperparameters
 from starloom.training.low_rank import fit_factors
 from starloom.training.parameter_table import Encoding
 from starloom.training.shards import ShardedExamples
+from starloom.training.tasks import Step, run_shard
 from starloom.workspace import checkpoint, new_folder, temporary_tables
 from tests.comparing import assert_same_rows, recorded_plans, recorded_shuffles, rows_of
 from tests.plain_model import parameters_of
@@ -73,3 +75,15 @@ def test_searching_in_waves_finds_the_same_matches(spark):
         found = top_matches(queries, catalog, 4, 3)
     assert_same_rows(found, expected)
     assert sum("FlatMapCoGroupsInArrow" in plan for plan in plans) == 3
+
+
+def test_a_shard_returns_the_right_changes_in_small_batches():
+    encoding, ids = Encoding(4, "float64"), np.random.default_rng(0).permutation(20_000)
+    zeros, states = np.zeros(len(ids), np.int32), encoding.encode(np.repeat(ids, 4).reshape(-1, 1, 4))
+    copies = pa.table({"tensor": (ids % 2).astype(np.int32), "row_idx": ids, "shard": zeros, "state": states})
+    examples = pa.table({"example_id": [0], "user_idx": [0], "item_idx": [1], "rating": [5.0], "part": [0]})
+    negate = Step(lambda shard: -shard.state, lambda state, _: state, measures_errors=False)
+    result = run_shard(examples, pa.Table.from_batches(copies.to_batches(3000)), encoding, negate)
+    assert sorted(result["row_idx"][:-1].to_pylist()) == [*range(1, len(ids))]
+    np.testing.assert_equal(encoding.decode(result["change"], 1)[:, 0, 0], -result["row_idx"][:-1].to_numpy())
+    assert max(map(len, result.to_batches())) < len(ids) / 5

@@ -19,6 +19,9 @@ _MAX_ALS_ID = 2**31 - 1
 
 # ALS sends a message between every user block and every item block, so each such pair should have some ratings.
 _ROWS_PER_BLOCK_PAIR = 2500
+
+# Each iteration sends a vector to every block that rates it. So beyond this many blocks, they grow until they are full.
+_ENOUGH_BLOCKS = 8
 _MAX_ROWS_PER_BLOCK = 10_000_000
 
 
@@ -38,7 +41,7 @@ def factorize_and_predict(
     if not train.rows:
         return examples.withColumn("prediction", F.lit(0.0))
 
-    blocks = math.ceil(max(math.sqrt(train.rows / _ROWS_PER_BLOCK_PAIR), train.rows / _MAX_ROWS_PER_BLOCK))
+    blocks = blocks_for(train.rows)
     stand_ins = for_both_sides(spark, lambda side: _StandIns(train, side, train.rows // blocks))
     als = ALS(rank=width, maxIter=iterations, regParam=regularization, seed=seed, userCol=USER.idx, itemCol=ITEM.idx)
     fitted = als.setNumBlocks(blocks).fit(stand_ins[ITEM].split(stand_ins[USER].split(train.frame)))
@@ -52,6 +55,12 @@ def factorize_and_predict(
     return paired.select(*examples.columns, prediction.alias("prediction"))
 
 
+def blocks_for(n_ratings: int) -> int:
+    """Into how many blocks ALS divides each side."""
+    worthwhile = min(math.sqrt(n_ratings / _ROWS_PER_BLOCK_PAIR), _ENOUGH_BLOCKS)
+    return math.ceil(max(worthwhile, n_ratings / _MAX_ROWS_PER_BLOCK))
+
+
 def _as_vectors(factors: DataFrame, side: Side) -> DataFrame:
     return factors.selectExpr(f"bigint(id) AS {side.idx}", f"CAST(features AS array<double>) AS {side.name}_vector")
 

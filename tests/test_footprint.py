@@ -20,6 +20,7 @@ from starloom.training.hyperparameters import Hyperparameters
 from starloom.training.local_sgd import Epoch
 from starloom.training.low_rank import fit_factors
 from starloom.training.parameter_table import DENSE_LAYERS, Encoding
+from starloom.training.plain_factorization import blocks_for
 from starloom.training.shards import ShardedExamples
 from starloom.training.tasks import Step, run_shard
 from starloom.workspace import checkpoint, new_folder, temporary_tables
@@ -116,3 +117,7 @@ def test_arranging_a_block_copies_its_vectors_once():
         tracemalloc.stop()
     np.testing.assert_equal(block.distinct[block.distinct_of_place], vectors)
     assert len(block.distinct) == 30_000 and peak < 2 * vectors.nbytes
+
+
+def test_factorization_fills_its_blocks_before_it_sends_vectors_to_more():
+    assert [blocks_for(10**power) for power in (0, 4, 6, 7, 9)] == [1, 2, 8, 8, 100]

@@ -16,6 +16,7 @@ from starloom.search.exact import top_matches
 from starloom.session import session_settings, small_table
 from starloom.settings import BROADCAST_BYTES, WAVE_BYTES
 from starloom.training.fitting import fit
+from starloom.training.full_batch import batch_gradients
 from starloom.training.hyperparameters import Hyperparameters
 from starloom.training.local_sgd import Epoch
 from starloom.training.low_rank import fit_factors
@@ -25,7 +26,7 @@ from starloom.training.shards import ShardedExamples
 from starloom.training.tasks import Step, run_shard
 from starloom.workspace import checkpoint, new_folder, temporary_tables
 from tests.comparing import assert_same_rows, recorded_plans, recorded_shuffles, rows_of
-from tests.plain_model import parameters_of
+from tests.plain_model import hand_sized_model, parameters_of
 
 ONE_EPOCH = Hyperparameters(epochs=1, start_sweeps=0, magnitude=3, shards=16)
 
@@ -121,3 +122,10 @@ def test_arranging_a_block_copies_its_vectors_once():
 
 def test_factorization_fills_its_blocks_before_it_sends_vectors_to_more():
     assert [blocks_for(10**power) for power in (0, 4, 6, 7, 9)] == [1, 2, 8, 8, 100]
+
+
+def test_gradients_are_not_added_up_and_unpacked_in_one_task(spark):
+    review = small_table(spark, [(1, 10, "A", 5)], "id bigint, customer_id bigint, product_id string, star_rating int")
+    with recorded_plans(spark) as plans:
+        assert len(batch_gradients(hand_sized_model(spark), review, "id").collect()) == 16
+    assert not any("MapInArrow" in plan and "ArrowEvalPython" in plan for plan in plans)

@@ -15,6 +15,7 @@ from starloom.search.block import Block
 from starloom.search.exact import top_matches
 from starloom.session import session_settings, small_table
 from starloom.settings import BROADCAST_BYTES, WAVE_BYTES
+from starloom.training import network
 from starloom.training.fitting import fit
 from starloom.training.full_batch import batch_gradients
 from starloom.training.hyperparameters import Hyperparameters
@@ -23,7 +24,7 @@ from starloom.training.low_rank import fit_factors
 from starloom.training.parameter_table import DENSE_LAYERS, Encoding
 from starloom.training.plain_factorization import blocks_for
 from starloom.training.shards import ShardedExamples
-from starloom.training.tasks import Step, run_shard
+from starloom.training.tasks import ONLY_MEASURE, Shard, Step, run_shard
 from starloom.workspace import checkpoint, new_folder, temporary_tables
 from tests.comparing import assert_same_rows, recorded_plans, recorded_shuffles, rows_of
 from tests.plain_model import hand_sized_model, parameters_of
@@ -94,6 +95,34 @@ def test_a_shard_returns_the_right_changes_in_small_batches():
     assert max(map(len, result.to_batches())) < len(ids) / 5
 
 
+def test_an_epoch_copies_the_state_of_a_shard_once():
+    random, n_ids = np.random.default_rng(0), 20_000
+    train = network.Examples(np.arange(2 * n_ids).reshape(2, -1), np.full(n_ids, 3, np.float32))
+    shard = Shard(0, [train], random.random((2 * n_ids + 130, 2, 64), np.float32) / 1000)
+    tracemalloc.start()
+    try:
+        changes, (_, peak) = Epoch(0, ONE_EPOCH, n_ids, 1).as_step().work(shard), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert changes.any(axis=(1, 2)).all() and peak < 1.6 * shard.state.nbytes
+
+
+def test_measuring_errors_works_out_each_tower_once(monkeypatch):
+    encoding, random = Encoding(4, "float64"), np.random.default_rng(0)
+    values, (users, items, parts) = random.random((110, 1, 4)), random.integers([[50], [50], [2]], size=(3, 9000))
+    keys = {"tensor": np.arange(110, dtype=np.int32) // 50, "row_idx": np.arange(110) % 50}
+    copies = pa.table({**keys, "shard": np.zeros(110, np.int32), "state": encoding.encode(values)})
+    pairs = {"user_idx": users, "item_idx": items, "rating": np.full(9000, 3.0), "part": parts}
+    towers, worked_out = network.towers, []
+    monkeypatch.setattr(network, "towers", lambda rows, layers: worked_out.extend(rows) or towers(rows, layers))
+    (report,) = run_shard(pa.table({"example_id": range(9000), **pairs}), copies, encoding, ONLY_MEASURE).to_pylist()
+
+    left, right = towers([values[users, 0], values[50 + items, 0]], network.dense_layers(values[:, 0]))
+    expected = np.bincount(parts, np.square((left * right).sum(axis=1) - 3))
+    assert [report["train_error"], report["test_error"]] == pytest.approx(expected, rel=1e-12)
+    assert sum(map(len, worked_out)) == 100
+
+
 def test_a_row_of_a_single_shard_is_shuffled_only_there_and_back(spark):
     n_users, encoding = 8000, Encoding(64, "float32")
     examples = spark.range(n_users).selectExpr(

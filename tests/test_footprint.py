@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tracemalloc
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,7 @@ from starloom.operators.preparing import prepare_training
 from starloom.search.block import Block
 from starloom.search.exact import top_matches
 from starloom.session import session_settings, small_table
-from starloom.settings import BROADCAST_BYTES, WAVE_BYTES
+from starloom.settings import BROADCAST_BYTES, BUNDLE_BYTES, LANE_SHARDS, WAVE_BYTES
 from starloom.training import network
 from starloom.training.fitting import fit
 from starloom.training.full_batch import batch_gradients
@@ -63,6 +64,25 @@ def test_training_in_waves_has_smaller_shuffles_and_the_same_model(spark, data):
     assert max(n_bytes for _, n_bytes in small) < max(n_bytes for _, n_bytes in large) / 2
 
 
+def test_shards_that_share_a_task_shuffle_less_and_learn_the_same_model(spark, data, tmp_path):
+    settings = replace(ONE_EPOCH, epochs=2, start_sweeps=2, shards=30)
+    with session_settings(spark, {BUNDLE_BYTES.name: "0"}), recorded_shuffles(spark) as many:
+        apart = fit(data.examples, data.dictionaries, settings)
+    with recorded_shuffles(spark) as few:
+        bundled = fit(data.examples, data.dictionaries, settings)
+    assert sum(n_bytes for _, n_bytes in few) < sum(n_bytes for _, n_bytes in many) / 2
+
+    with session_settings(spark, {LANE_SHARDS.name: "3"}):
+        fit(data.examples, data.dictionaries, replace(settings, epochs=1), run_dir=str(tmp_path))
+    with session_settings(spark, {BUNDLE_BYTES.name: "0"}):
+        resumed_apart = fit(data.examples, data.dictionaries, settings, run_dir=str(tmp_path))
+    expected = parameters_of(apart.model)
+    for result in (bundled, resumed_apart):
+        assert [row.test_mse for row in result.history] == pytest.approx([row.test_mse for row in apart.history])
+        for name, values in parameters_of(result.model).items():
+            np.testing.assert_allclose(values, expected[name], atol=1e-5)
+
+
 def test_only_the_last_table_of_starting_factors_is_kept(spark, data):
     examples = data.examples.withColumn("part", F.lit(0))
     with temporary_tables(spark), ShardedExamples(examples, Encoding(8, "float32")) as shards:

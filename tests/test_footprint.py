@@ -92,6 +92,19 @@ def test_only_the_last_table_of_starting_factors_is_kept(spark, data):
         assert scratch_tables(spark) == ["examples", "factors"] and set(checkpoints.iterdir()) <= before
 
 
+def test_the_starting_equations_of_a_customer_stay_in_their_task(spark):
+    n_users = 4000
+    examples = spark.range(5 * n_users).selectExpr(
+        "id AS example_id", "id div 5 AS user_idx", "pmod(xxhash64(id), 50) AS item_idx", "id % 5 AS rating", "0 part"
+    )
+    with ShardedExamples(examples, Encoding(8, "float32")) as shards:
+        shards.examples.count()
+        with recorded_shuffles(spark) as shuffles:
+            assert fit_factors(shards, rank=8, sweeps=1, seed=0).count() == n_users + 50
+    distinct_terms = 8 + 8 * 9 // 2
+    assert sum(n_bytes for _, n_bytes in shuffles) < n_users * distinct_terms * 8
+
+
 def test_searching_in_waves_finds_the_same_matches(spark):
     vectors = list(enumerate(np.random.default_rng(0).random((300, 4)).tolist()))
     queries = small_table(spark, vectors, "query_id bigint, vector array<double>")

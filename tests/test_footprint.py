@@ -11,7 +11,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.model.towers import DenseLayer, RatingModel
 from starloom.operators.preparing import prepare_training
+from starloom.schemas import ITEM, SIDES, USER
 from starloom.search.block import Block
 from starloom.search.exact import top_matches
 from starloom.session import session_settings, small_table
@@ -105,6 +107,22 @@ def test_the_starting_equations_of_a_customer_stay_in_their_task(spark):
     assert sum(n_bytes for _, n_bytes in shuffles) < n_users * distinct_terms * 8
 
 
+def test_scoring_with_a_large_model_does_not_shuffle_a_tower_per_pair(spark):
+    ids = {USER: spark.range(2000).selectExpr("id", "id"), ITEM: spark.range(100).selectExpr("string(id)", "id")}
+    dictionaries = {side: table.toDF(side.id, side.idx) for side, table in ids.items()}
+    vec = "transform(sequence(1, 64), at -> float(pmod(hash({}, at), 99991) / 99991)) AS vec"
+    embeddings = {side: dictionaries[side].selectExpr(side.idx, vec.format(side.idx)) for side in SIDES}
+    model = RatingModel(dictionaries, embeddings, dict.fromkeys(SIDES, DenseLayer(np.eye(64) / 3, np.zeros(64))))
+    pairs = spark.range(30_000).selectExpr(
+        "id", "pmod(hash(id), 2001L) AS customer_id", "string(pmod(xxhash64(id), 101)) AS product_id"
+    )
+    expected = sorted(model.score(pairs).collect())
+    never_broadcast = {BROADCAST_BYTES.name: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, never_broadcast), recorded_shuffles(spark) as shuffles:
+        assert sorted(model.score(pairs).collect()) == expected
+    assert sum(n_bytes for _, n_bytes in shuffles) < len(expected) * 64 * 8 / 3
+
+
 def test_searching_in_waves_finds_the_same_matches(spark):
     vectors = list(enumerate(np.random.default_rng(0).random((300, 4)).tolist()))
     queries = small_table(spark, vectors, "query_id bigint, vector array<double>")

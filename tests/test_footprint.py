@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starloom.model.towers import DenseLayer, RatingModel
@@ -85,6 +86,56 @@ def test_shards_that_share_a_task_shuffle_less_and_learn_the_same_model(spark, d
             np.testing.assert_allclose(values, expected[name], atol=1e-5)
 
 
+def without_shuffled_copies(spark):
+    return session_settings(spark, {"spark.starloom.readingBytes": "0"})
+
+
+@pytest.mark.parametrize("n_shards", [3, 10])
+def test_bundles_that_read_their_parameters_shuffle_less_and_learn_the_same_bits(spark, data, n_shards):
+    settings = replace(ONE_EPOCH, epochs=2, start_sweeps=2, shards=n_shards, num_embeddings=128)
+    with recorded_shuffles(spark) as both_ways:
+        sent = fit(data.examples, data.dictionaries, settings)
+    with without_shuffled_copies(spark), recorded_shuffles(spark) as one_way:
+        read = fit(data.examples, data.dictionaries, settings)
+    np.testing.assert_equal(parameters_of(read.model), parameters_of(sent.model))
+    assert [row.test_mse for row in read.history] == pytest.approx([row.test_mse for row in sent.history], rel=1e-12)
+    assert sum(n_bytes for _, n_bytes in one_way) < 0.8 * sum(n_bytes for _, n_bytes in both_ways)
+
+
+@pytest.mark.parametrize(("n_examples", "n_shards"), [(0, 2), (2, 3), (2, 9)])
+def test_bundles_without_examples_read_their_parameters_too(spark, n_examples, n_shards):
+    model = hand_sized_model(spark)
+    pairs = spark.range(n_examples).selectExpr(
+        "id AS example_id", "10L AS customer_id", "'A' AS product_id", "5 AS rating", "0 AS part"
+    )
+    count_uses = Step(lambda shard: np.full_like(shard.state, len(shard.parts[0])), np.add)
+    with ShardedExamples(model.with_indexes(pairs), Encoding(model.width, "float64"), n_shards) as shards:
+        parameters = shards.parameters_of(model)
+        expected = sorted(shards.sweep(parameters, count_uses).collect())
+        with without_shuffled_copies(spark):
+            assert sorted(shards.sweep(parameters, count_uses).collect()) == expected
+
+
+def test_bundles_that_read_hold_more_shards_and_each_have_a_task(spark):
+    examples = spark.range(16_000).selectExpr("id example_id", "id div 4 user_idx", "id item_idx", "3 rating", "0 part")
+    encoding, room = Encoding(2, "float64"), {BUNDLE_BYTES.name: "1500000"}
+    with session_settings(spark, {**room, "spark.starloom.readingBundles": "0"}):
+        assert ShardedExamples(examples, encoding, 10).examples.select("bundle").distinct().count() == 10
+
+    name_task = Step(lambda shard: np.full_like(shard.state, TaskContext.get().partitionId() + 1), np.add, 1, 1, False)
+    with session_settings(spark, room):
+        shards = ShardedExamples(examples, encoding, 10)
+    with shards, without_shuffled_copies(spark):
+        parameters = checkpoint(shards.routes().withColumn("state", F.lit(bytes(2 * encoding.vector_bytes)))).frame
+        assert shards.sweep(parameters, name_task).select("state").dropna().distinct().count() == 5
+
+
+def test_training_whose_copies_fit_at_once_has_no_waves(spark, data):
+    with waves_of(spark, 10_000_000), recorded_plans(spark) as plans:
+        fit(data.examples, data.dictionaries, ONE_EPOCH)
+    assert not any("FlatMapGroupsInArrow" in plan for plan in plans)
+
+
 def test_only_the_last_table_of_starting_factors_is_kept(spark, data):
     examples = data.examples.withColumn("part", F.lit(0))
     with temporary_tables(spark), ShardedExamples(examples, Encoding(8, "float32")) as shards:
